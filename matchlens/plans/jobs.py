@@ -269,3 +269,32 @@ def export_team_phase_win_rate(spark: SparkSession, base: str) -> DataFrame:
     if missing:
         raise RuntimeError("CSV round trip of team_phase_win_rate changed its rows")
     return back
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_state(spark: SparkSession, job: str) -> str:
+    from matchlens.session import run_dir
+
+    return run_dir(spark, job)
+
+
+def upload_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.streaming import uploads as st
+
+    return st.upload_daily_volume(spark, tables.table_path(base, "scoreboard_csv"),
+                                  _stream_state(spark, "upload_daily_volume"))
+
+
+def stream_team_win_rows(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.streaming import uploads as st
+
+    return st.stream_team_win_rows(spark, tables.table_path(base, "scoreboard_csv"),
+                                   _stream_state(spark, "stream_team_win_rows"))
+
+
+def upload_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.streaming import uploads as st
+
+    return st.upload_stream_upsert(spark, tables.table_path(base, "scoreboard_csv"),
+                                   _stream_state(spark, "upload_stream_upsert"))
