@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from matchlens.functions.expressions import is_win, pieces, py_strip, sorted_join, win_share
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL, WIN_SHARE_SQL, py_strip_sql
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def _explode_count(df: DataFrame, token: F.Column, name: str, count_name: str) -> DataFrame:
@@ -87,7 +89,7 @@ def hero_pick_ban_rates(df: DataFrame, catalog: DataFrame) -> DataFrame:
     keyed = df.where(F.col("match_id").isNotNull() & F.col("map_number").isNotNull())
     facts = F.concat(
         F.array(F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
-        F.transform(F.coalesce(pieces("hero_bans", ","), _EMPTY),
+        F.transform(F.coalesce(pieces("hero_bans", ","), _empty()),
                     lambda b: F.struct(F.lit("ban").alias("kind"), F.trim(b).alias("hero"))))
     per_map = (keyed.select("match_id", "map_number", F.explode(facts).alias("f"))
                .select("match_id", "map_number", "f.kind", "f.hero")
@@ -185,7 +187,7 @@ def hero_win_rate(df: DataFrame, more_than: int = 10, ordered: bool = False) ->
     or 'None', but kept tokens keep their spaces ('A, B' gives 'A' and ' B').
     Distinct (match_id, map_number, player, hero, result) tuples are counted.
     """
-    tokens = F.concat(F.array("starting_hero"), F.coalesce(pieces("switches", ","), _EMPTY))
+    tokens = F.concat(F.array("starting_hero"), F.coalesce(pieces("switches", ","), _empty()))
     appearances = (df.select("match_id", "map_number", "player", "result",
                              F.explode(tokens).alias("hero"))
                    .where(F.col("hero").isNotNull() & ~F.trim("hero").isin("", "None"))
@@ -264,7 +266,7 @@ def player_versatility(df: DataFrame, ordered: bool = False) -> DataFrame:
     """
     candidates = F.concat(
         F.array("starting_hero"),
-        F.transform(F.coalesce(pieces("switches", ","), _EMPTY), lambda s: F.trim(s)))
+        F.transform(F.coalesce(pieces("switches", ","), _empty()), lambda s: F.trim(s)))
     heroes = (df.select("player", "role", F.explode(candidates).alias("hero"))
               .where(F.col("hero").isNotNull() & ~F.col("hero").isin("", "None")))
     out = heroes.groupBy("player", "role").agg(F.count_distinct("hero").alias("unique_heroes"))
@@ -418,7 +420,7 @@ def unknown_hero_tokens(df: DataFrame, catalog: DataFrame) -> DataFrame:
     runs on distinct tokens only.
     """
     def tagged(source: str, arr: F.Column) -> F.Column:
-        return F.transform(F.coalesce(arr, _EMPTY),
+        return F.transform(F.coalesce(arr, _empty()),
                            lambda t: F.struct(F.lit(source).alias("source"), F.trim(t).alias("token")))
 
     facts = F.concat(
