@@ -298,3 +298,40 @@ def upload_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     return st.upload_stream_upsert(spark, tables.table_path(base, "scoreboard_csv"),
                                    _stream_state(spark, "upload_stream_upsert"))
+
+
+# ---------------------------------------------------------------- reports and models
+
+def sql_findings_report(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.plans import reports
+    from matchlens.session import run_dir
+
+    return reports.sql_findings_report(spark, base, run_dir(spark, "sql_findings_report"))
+
+
+def figure_data_report(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.plans import reports
+    from matchlens.session import run_dir
+
+    return reports.figure_data_report(spark, base, run_dir(spark, "figure_data_report"))
+
+
+def team_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.operators import ratings
+    from matchlens.session import run_dir
+
+    return ratings.team_strength_ratings(_normalized(spark, base), run_dir(spark, "team_strength_ratings"))
+
+
+def map_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out predictions of the map outcome model."""
+    from matchlens.operators import models
+
+    _, predictions = models.map_outcome_model(_matches(spark, base))
+    return predictions
+
+
+def player_style_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from matchlens.operators import models
+
+    return models.player_style_clusters(_matches(spark, base))
