@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.functions.markers import normalize_missing
+from matchlens.schema import MATCH_COLUMN_NAMES
 from matchlens.operators import cohorts, heroes, maps, outcomes, players, quality, sketches, teams
 from matchlens.sources import tables
 from matchlens.sources import uploads as upl
@@ -237,10 +238,18 @@ def ingest_score_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Parse the uploads, write the typed table and the quarantine, return the table as written."""
     from matchlens.session import run_dir
 
+    from pyspark.sql import functions as F
+
     out = run_dir(spark, "ingest_score_uploads")
-    lines = tables.upload_lines(spark, base)
-    upl.ingest_uploads(lines).write.parquet(f"{out}/player_maps")
-    upl.upload_quarantine(lines).write.parquet(f"{out}/quarantine")
+    # Parse once; both outputs are written from the same parsed lines.
+    parsed = upl.parse_upload_lines(upl.latest_deliveries(tables.upload_lines(spark, base))).persist()
+    try:
+        (parsed.where(F.col("reason").isNull()).select(*upl.UPLOAD_KEY, *MATCH_COLUMN_NAMES)
+         .write.parquet(f"{out}/player_maps"))
+        (parsed.where(F.col("reason").isNotNull()).select(*upl.UPLOAD_KEY, "reason", "line")
+         .write.parquet(f"{out}/quarantine"))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/player_maps")
 
 

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from matchlens.schema import INTEGER_COLUMNS, MATCH_COLUMNS, MATCH_COLUMN_NAMES
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted cell ("" stands for one quote) and a plain cell (empty, or not
+# starting with a quote), written in unrolled form so the JVM regex engine
+# never backtracks.
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 _PLAIN = r'(?:[^,"][^,]*)?'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line that is a well-formed record of one or more cells.
 RECORD_PATTERN = f"^{_CELL}(?:,{_CELL})*$"
-# One cell with its leading comma, applied to ',' + line.
-CELL_PATTERN = f",({_QUOTED}|{_PLAIN})"
+# One cell with its leading comma, applied to ',' + line of a well-formed record.
+CELL_PATTERN = f",({_QUOTED}|[^,]*)"
 
 # Spellings accepted for has_sb, compared ignoring letter case.
 TRUE_TOKENS = ["true", "t", "yes", "1"]
@@ -47,6 +50,16 @@ def cell_value(raw: Column) -> Column:
             .otherwise(raw))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-line work over all cores when the scan yields fewer splits.
+
+    A large input already arrives in many splits and is left as it is; a
+    small one (a single Parquet row group is one split) is dealt round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed record to each data line (header lines are dropped).
 
@@ -55,31 +68,40 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     well-formed cells), 'integer' (an integer cell that is not an optional
     minus sign and digits within 32 bits) or 'boolean' (an unknown has_sb).
     """
+    keys = ["file_name", "line_no", "line", "loaded_at"]
     width = len(MATCH_COLUMNS)
-    cells = (lines.where(F.col("line_no") != 1)
-             .select("file_name", "line_no", "line", "loaded_at",
-                     F.transform(record_cells(F.col("line")), cell_value).alias("_cells")))
-    at = {name: F.col("_cells")[i] for i, name in enumerate(MATCH_COLUMN_NAMES)}
-    int_cells = F.array(*[at[c] for c in INTEGER_COLUMNS])
-    ints_ok = F.forall(int_cells, lambda v: v.isNull() | (
-        v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()))
+    # Parsed values come out of generators: Catalyst pushes filters and
+    # merges projections by copying expressions, which would repeat the
+    # regular-expression work for every predicate and column reading it; a
+    # generator's output is computed once per line.
+    raw = (spread(lines).where(F.col("line_no") != 1)
+           .select(*keys, F.explode(F.array(record_cells(F.col("line")))).alias("_raw")))
+    texts = raw.select(*keys, F.explode(F.array(F.struct(
+        (F.col("_raw").isNotNull() & (F.size("_raw") == width)).alias("_shape"),
+        *[cell_value(F.get(F.col("_raw"), i)).alias(n) for i, n in enumerate(MATCH_COLUMN_NAMES)]
+    ))).alias("_t"))
+    at = {n: F.col(f"_t.{n}") for n in MATCH_COLUMN_NAMES}
+    ints_ok = F.lit(True)
+    for c in INTEGER_COLUMNS:
+        v = at[c]
+        ints_ok = ints_ok & (v.isNull() | (v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()))
     sb = F.lower(at["has_sb"])
     bool_ok = sb.isNull() | sb.isin(TRUE_TOKENS + FALSE_TOKENS)
-    reason = (F.when(F.col("_cells").isNull() | (F.size("_cells") != width), F.lit("cells"))
+    reason = (F.when(~F.col("_t._shape"), F.lit("cells"))
               .when(~ints_ok, F.lit("integer"))
               .when(~bool_ok, F.lit("boolean")))
     typed = []
-    for name, dtype in MATCH_COLUMNS:
+    for name, _ in MATCH_COLUMNS:
         c = at[name]
         if name in INTEGER_COLUMNS:
             c = c.try_cast("int")
         elif name == "has_sb":
             c = F.when(sb.isin(TRUE_TOKENS), F.lit(True)).when(sb.isin(FALSE_TOKENS), F.lit(False))
         typed.append(c.alias(name))
-    checked = cells.select("*", reason.alias("reason"))
-    return checked.select("file_name", "line_no", "line", "loaded_at", *[
-        F.when(F.col("reason").isNull(), t).alias(n) for t, n in zip(typed, MATCH_COLUMN_NAMES)],
-        "reason")
+    checked = texts.select(*keys, F.explode(F.array(F.struct(*typed, reason.alias("reason")))).alias("_r"))
+    return checked.select(*keys, *[
+        F.when(F.col("_r.reason").isNull(), F.col(f"_r.{n}")).alias(n) for n in MATCH_COLUMN_NAMES],
+        F.col("_r.reason").alias("reason"))
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
