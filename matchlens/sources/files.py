@@ -8,20 +8,22 @@ from pyspark.sql import types as T
 
 from matchlens.schema import MATCH_COLUMN_NAMES, MATCH_SCHEMA
 
-# Options that make a CSV round trip exact: quotes doubled, no white space
-# trimmed on write, empty text quoted and NULL written as an empty cell.
-CSV_OPTIONS = {
+# Options for reading match CSV files: quotes doubled, no trimming, an empty
+# cell is NULL.
+MATCH_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "mode": "FAILFAST",
 }
 
+# Options that make a CSV round trip exact: as above, with NULL written as
+# \N so that it stays apart from empty text, which is written as "".
+ROUND_TRIP_CSV_OPTIONS = {**MATCH_CSV_OPTIONS, "nullValue": "\\N"}
+
 
 def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load match CSV files with a header into the typed match table.
@@ -31,7 +33,7 @@ def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
     NULL.
     """
     as_text = T.StructType([T.StructField(n, T.StringType(), True) for n in MATCH_COLUMN_NAMES])
-    raw = spark.read.options(**CSV_OPTIONS).schema(as_text).csv(path)
+    raw = spark.read.options(**MATCH_CSV_OPTIONS).schema(as_text).csv(path)
     return conform_matches(raw)
 
 
@@ -42,12 +44,12 @@ def conform_matches(raw: DataFrame) -> DataFrame:
 
 def write_csv(result: DataFrame, path: str) -> None:
     """Write a result set as a CSV folder with a header line."""
-    result.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    result.write.options(**ROUND_TRIP_CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with the given types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**ROUND_TRIP_CSV_OPTIONS).schema(schema).csv(path)
 
 
 def export_result(result: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
