@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 # on Spark matches pandas' .str.strip() exactly.
 PY_WHITESPACE = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 
-_WS_CLASS = "[" + "".join(re.escape(ch) if ch in "\\]^-" else ch for ch in PY_WHITESPACE) + "]"
-_STRIP_PATTERN = f"^{_WS_CLASS}+|{_WS_CLASS}+$"
 
 
 def col(c: str | Column) -> Column:
@@ -71,8 +69,12 @@ def pieces(c: str | Column, separator: str) -> Column:
 
 
 def py_strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space exactly as Python's str.strip()."""
-    return F.regexp_replace(col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space exactly as Python's str.strip().
+
+    Spark's trim with an explicit character set strips any of those
+    characters from both ends, without a regular expression.
+    """
+    return F.trim(col(c), F.lit(PY_WHITESPACE))
 
 
 def sorted_join(values: Column, separator: str) -> Column:

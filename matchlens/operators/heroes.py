@@ -88,23 +88,31 @@ def hero_pick_ban_rates(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     keyed = df.where(F.col("match_id").isNotNull() & F.col("map_number").isNotNull())
     facts = F.concat(
-        F.array(F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
+        F.array(F.struct(F.lit("map").alias("kind"), F.lit("").alias("hero")),
+                F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
         F.transform(F.coalesce(pieces("hero_bans", ","), _empty()),
                     lambda b: F.struct(F.lit("ban").alias("kind"), F.trim(b).alias("hero"))))
     per_map = (keyed.select("match_id", "map_number", F.explode(facts).alias("f"))
                .select("match_id", "map_number", "f.kind", "f.hero")
                .where(F.col("hero").isNotNull()).distinct())
-    counts = per_map.groupBy("hero").agg(
-        F.count_if(F.col("kind") == "pick").alias("picked_maps"),
-        F.count_if(F.col("kind") == "ban").alias("banned_maps"))
-    total = keyed.select("match_id", "map_number").distinct().agg(F.count(F.lit(1))).scalar()
-    joined = catalog.select("hero", "role").join(counts, "hero", "left")
-    picked = F.coalesce("picked_maps", F.lit(0)).cast("long")
-    banned = F.coalesce("banned_maps", F.lit(0)).cast("long")
-    total_n = F.nullif(total, F.lit(0))
+    counts = per_map.groupBy("kind", "hero").agg(F.count(F.lit(1)).alias("n"))
+    # The number of maps comes from the same deduplicated facts (one 'map'
+    # fact per map).  Both uses read `counts` through conditional aggregates
+    # rather than filters, so their plans stay identical and Spark computes
+    # the shared shuffle once and reuses it.
+    total = counts.agg(F.sum(F.when(F.col("kind") == "map", F.col("n")))).scalar()
+    per_hero = counts.groupBy("hero").agg(
+        F.sum(F.when(F.col("kind") == "pick", F.col("n"))).alias("picked_maps"),
+        F.sum(F.when(F.col("kind") == "ban", F.col("n"))).alias("banned_maps"))
+    joined = (catalog.select("hero", "role").join(per_hero, "hero", "left")
+              .select("hero", "role",
+                      F.coalesce("picked_maps", F.lit(0)).cast("long").alias("picked_maps"),
+                      F.coalesce("banned_maps", F.lit(0)).cast("long").alias("banned_maps"),
+                      F.nullif(F.coalesce(total, F.lit(0)), F.lit(0)).alias("_maps")))
     return joined.select(
-        "hero", "role", picked.alias("picked_maps"), banned.alias("banned_maps"),
-        (picked / total_n).alias("pick_rate"), (banned / total_n).alias("ban_rate"))
+        "hero", "role", "picked_maps", "banned_maps",
+        (F.col("picked_maps") / F.col("_maps")).alias("pick_rate"),
+        (F.col("banned_maps") / F.col("_maps")).alias("ban_rate"))
 
 
 HERO_PICK_BAN_RATES_SQL = """

@@ -205,7 +205,7 @@ def with_won_flag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def team_phase_won_rate(spark: SparkSession, base: str) -> DataFrame:
-    return outcomes.team_phase_won_rate(outcomes.with_won_flag(_normalized(spark, base)))
+    return outcomes.won_rate_by(_normalized(spark, base), ["team", "match_phase"])
 
 
 # ---------------------------------------------------------------- quality

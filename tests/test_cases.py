@@ -239,3 +239,14 @@ def test_markers_become_null(spark, marker):
     df = matches(spark, {"switches": marker, "starting_hero": " None"})
     r = normalize_missing(df).collect()[0]
     assert r["switches"] is None and r["starting_hero"] == " None"
+
+
+def test_won_rate_without_row_join_equals_flagged(spark, data_dir):
+    import os
+
+    from matchlens.sources import tables
+
+    n = normalize_missing(tables.scan_matches(spark, os.path.join(data_dir, "odd")))
+    direct = outcomes.won_rate_by(n, ["team", "match_phase"])
+    flagged = outcomes.team_phase_won_rate(outcomes.with_won_flag(n))
+    assert sorted(direct.collect()) == sorted(flagged.collect())
