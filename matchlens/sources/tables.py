@@ -48,3 +48,18 @@ def cohort_teams(spark: SparkSession, base: str, cohort: str) -> DataFrame:
 def upload_lines(spark: SparkSession, base: str) -> DataFrame:
     """The raw upload lines."""
     return read_table(spark, base, "scoreboard_csv")
+
+
+def catalog_from_names(spark: SparkSession, heroes: list[str], roles: list[str] | None = None) -> DataFrame:
+    """A hero catalog from a literal list of names (and optionally their roles).
+
+    The list is a small, fixed dimension; it becomes a one-row relation
+    exploded into rows, so it can be joined like the stored catalog.
+    """
+    from pyspark.sql import functions as F
+
+    if roles is not None and len(roles) != len(heroes):
+        raise ValueError("heroes and roles must have the same length")
+    pairs = [F.struct(F.lit(h).alias("hero"), F.lit(roles[i] if roles else None).cast("string").alias("role"))
+             for i, h in enumerate(heroes)]
+    return spark.range(1).select(F.explode(F.array(*pairs)).alias("c")).select("c.hero", "c.role")

@@ -250,3 +250,12 @@ def test_won_rate_without_row_join_equals_flagged(spark, data_dir):
     direct = outcomes.won_rate_by(n, ["team", "match_phase"])
     flagged = outcomes.team_phase_won_rate(outcomes.with_won_flag(n))
     assert sorted(direct.collect()) == sorted(flagged.collect())
+
+
+def test_catalog_from_names(spark):
+    from matchlens.sources.tables import catalog_from_names
+
+    cat = catalog_from_names(spark, ["A", "Rook:7", "Kōri"], ["Tank", "DPS", "Support"])
+    assert rows(cat, "hero", "role") == [("A", "Tank"), ("Kōri", "Support"), ("Rook:7", "DPS")]
+    df = matches(spark, {"hero_bans": "A, Kōri"})
+    assert as_dict(heroes.hero_ban_frequency(df, cat), "hero", "ban_count") == {"A": 1, "Rook:7": 0, "Kōri": 1}
