@@ -56,6 +56,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is left as it is; a
     small one (a single Parquet row group is one split) is dealt round-robin.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
