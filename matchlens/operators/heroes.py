@@ -2,7 +2,7 @@
 
 The list cells (``switches``, ``hero_bans``) are tokenised differently by
 different analyses, on purpose: each analysis keeps the exact splitting,
-trimming and dropping rules of the report it reproduces, so look-alike
+trimming and dropping rules of the report it feeds, so look-alike
 analyses are kept apart rather than merged.
 """
 
@@ -220,7 +220,7 @@ FROM d GROUP BY hero HAVING COUNT(*) > 10
 
 def hero_win_rate_stripped(normalized: DataFrame, more_than: int = 10,
                            null_start: str | None = "nan") -> DataFrame:
-    """Win rate per stripped hero name, as the figure script computes it.
+    """Win rate per stripped hero name, as the chart data computes it.
 
     Input is the match table after missing-marker normalisation.  A NULL
     start becomes the text ``null_start`` ('nan', as a text cast of a

@@ -1,8 +1,9 @@
 """Report jobs that write many result sets at once.
 
-``sql_findings_report`` writes the twenty analyses of the SQL study, each as
-its own Parquet table in the study's row order.  ``figure_data_report``
-rebuilds the data behind every chart of the figure study from the raw
+``sql_findings_report`` writes the twenty SQL-defined analyses, each as its
+own Parquet table in report order.  ``figure_data_report`` rebuilds the
+data behind every chart (won rates, heatmap grid, bans, leaderboards, hero
+usage) from the raw
 uploads: the uploads are ingested once, normalised, flagged with map winners
 and written as one table, from which each chart's table is computed.  Both
 return one row per written table with its name, path and row count, read
@@ -67,7 +68,7 @@ def sql_findings_report(spark: SparkSession, base: str, out: str, cohort: str =
 
 
 def figure_data_report(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """From the raw uploads, write the data behind every chart of the figure study."""
+    """From the raw uploads, write the data behind every chart."""
     matches = normalize_missing(ingest_uploads(tables.upload_lines(spark, base)).drop("file_name", "line_no"))
     outcomes.with_won_flag(matches).write.parquet(f"{out}/with_won_flag")
     flagged = spark.read.parquet(f"{out}/with_won_flag")

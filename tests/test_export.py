@@ -11,6 +11,7 @@ from tests.builders import matches
 
 
 def test_round_trip_keeps_awkward_names(spark):
+    # Made-up team names with the awkward characters the export must keep.
     names = ["Crimson  Harbor", 'Quote "Q" Team', "Comma, Inc", "Séance Kōri", " padded ", "", None]
     df = matches(spark, *[{"team": t, "match_phase": p, "player": f"P{i}"}
                           for i, t in enumerate(names) for p in ("Regular Season ", None)])
