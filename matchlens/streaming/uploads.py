@@ -53,14 +53,24 @@ def _committed_logs(spark: SparkSession, log_dir: str) -> dict[int, str]:
     return done
 
 
+def _batch_committed(spark: SparkSession, log_dir: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch={batch_id}.*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def write_batch_log(log: DataFrame, log_dir: str, batch_id: int) -> bool:
     """Write one batch's log unless that batch was already committed.
 
     Returns False when an earlier attempt of the same batch had already
-    committed (the batch is being replayed after a failure).
+    committed (the batch is being replayed after a failure).  Only that
+    batch's own folder name is looked up, so the check does not grow with
+    the number of batches.
     """
     spark = log.sparkSession
-    if batch_id in _committed_logs(spark, log_dir):
+    if _batch_committed(spark, log_dir, batch_id):
         return False
     log.write.mode("errorifexists").parquet(f"{log_dir}/batch={batch_id}.{uuid.uuid4().hex[:12]}")
     return True
