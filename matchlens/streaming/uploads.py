@@ -13,6 +13,7 @@ Layout of a job's state folder::
 
     <state>/checkpoint/           Structured Streaming offsets and commits
     <state>/log/batch=<id>.<tag>/ one committed log table per micro-batch
+    <state>/log/compacted/upto=<id>.<tag>/  all batches up to <id>, folded
 """
 
 from __future__ import annotations
@@ -76,14 +77,53 @@ def write_batch_log(log: DataFrame, log_dir: str, batch_id: int) -> bool:
     return True
 
 
+def _latest_compaction(spark: SparkSession, log_dir: str) -> tuple[int, str | None]:
+    best, path = -1, None
+    for name in list_names(spark, f"{log_dir}/compacted"):
+        if name.startswith("upto=") and path_exists(spark, f"{log_dir}/compacted/{name}/_SUCCESS"):
+            upto = int(name[len("upto="):].split(".")[0])
+            if upto > best:
+                best, path = upto, f"{log_dir}/compacted/{name}"
+    return best, path
+
+
 def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    """All committed batch logs as one table (empty with ``schema`` when there are none)."""
-    paths = list(_committed_logs(spark, log_dir).values())
+    """All committed log rows: the latest compaction plus every batch after it.
+
+    Empty with ``schema`` when nothing is committed yet.
+    """
+    upto, compacted = _latest_compaction(spark, log_dir)
+    paths = [p for b, p in sorted(_committed_logs(spark, log_dir).items()) if b > upto]
+    if compacted:
+        paths.insert(0, compacted)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact_log(spark: SparkSession, log_dir: str, schema, files: int | None = None) -> int:
+    """Fold every committed batch into one compacted table; returns the last batch folded.
+
+    Readers switch to the new compaction once its commit marker exists; the
+    batch folders it covers are left in place (nothing is deleted) and are
+    simply no longer read.  Safe to run while the stream is running.
+    """
+    done = _committed_logs(spark, log_dir)
+    if not done:
+        return -1
+    upto = max(done)
+    upto_before, compacted = _latest_compaction(spark, log_dir)
+    if upto <= upto_before:
+        return upto_before
+    paths = ([compacted] if compacted else []) + [
+        p for b, p in sorted(done.items()) if upto_before < b <= upto]
+    rows = spark.read.schema(schema).parquet(*paths)
+    if files:
+        rows = rows.repartition(files)
+    rows.write.mode("errorifexists").parquet(f"{log_dir}/compacted/upto={upto}.{uuid.uuid4().hex[:12]}")
+    return upto
+
+
 def run_stream(lines: DataFrame, to_log: Callable[[DataFrame], DataFrame], state: str,
                once: bool = True) -> None:
     """Run the stream until the input available now is processed.

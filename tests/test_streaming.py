@@ -105,3 +105,22 @@ def test_daily_volume_counts(spark):
     got = {str(r["day"]): (r["deliveries"], r["data_lines"], r["bad_lines"], r["repeat_deliveries"])
            for r in st.daily_volume(st.delivery_log(lines)).collect()}
     assert got == {"2026-03-01": (2, 2, 1, 0), "2026-03-02": (1, 2, 1, 1)}
+
+
+def test_compaction_keeps_the_answer(spark, small_base):
+    log_dir = os.path.join(tempfile.mkdtemp(prefix="stream-"), "log")
+    lines = tables.upload_lines(spark, small_base)
+    days = [r[0] for r in lines.select(F.to_date("loaded_at")).distinct().orderBy(1).collect()]
+    parts = [lines.where(F.to_date("loaded_at") == d) for d in days]
+    half = len(parts) // 2
+    for i, part in enumerate(parts[:half]):
+        st.write_batch_log(st.delivery_log(part), log_dir, i)
+    before = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
+    assert st.compact_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA) == half - 1
+    after = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
+    assert before == after
+    for i, part in enumerate(parts[half:], start=half):
+        st.write_batch_log(st.delivery_log(part), log_dir, i)
+    st.compact_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)
+    full = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
+    assert full == sorted(st.daily_volume(st.delivery_log(lines)).collect())
