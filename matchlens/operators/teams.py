@@ -175,13 +175,13 @@ def team_series_standings(df: DataFrame) -> DataFrame:
     """League table from map winners.
 
     Input is the match table after missing-marker normalisation.  Each map
-    (both key fields set) goes to its winner; a team plays every match where
-    it has a row with a non-NULL team, and wins it when the maps it got
+    (both key fields set) goes to its winner; a team plays every match (a
+    non-NULL match_id) where it has a row, and wins it when the maps it got
     strictly exceed every other team's in that match.  Maps are reduced to
     (teams, winner) first and matches to (teams, winners) next, so the
     per-match work runs on a handful of values per match.
     """
-    with_team = df.where(F.col("team").isNotNull())
+    with_team = df.where(F.col("team").isNotNull() & F.col("match_id").isNotNull())
     per_map = with_team.groupBy("match_id", "map_number").agg(
         F.collect_set("team").alias("teams"),
         F.min(F.when(is_win() & _map_key_present(), F.col("team"))).alias("winner"))
@@ -205,12 +205,12 @@ TEAM_SERIES_STANDINGS_SQL = f"""
 WITH n AS ({NORMALIZED_MATCHES_SQL}),
 w AS (SELECT match_id, map_number, MIN(team) FILTER (WHERE result = 'Win') AS winner
       FROM n WHERE match_id IS NOT NULL AND map_number IS NOT NULL GROUP BY match_id, map_number),
-mt AS (SELECT DISTINCT match_id, team FROM n WHERE team IS NOT NULL),
+mt AS (SELECT DISTINCT match_id, team FROM n WHERE team IS NOT NULL AND match_id IS NOT NULL),
 s AS (SELECT mt.match_id, mt.team,
              (SELECT COUNT(*) FROM w WHERE w.match_id = mt.match_id AND w.winner = mt.team) AS maps_won
       FROM mt),
 r AS (SELECT a.team, a.maps_won,
-             NOT EXISTS (SELECT 1 FROM s b WHERE b.match_id IS NOT DISTINCT FROM a.match_id
+             NOT EXISTS (SELECT 1 FROM s b WHERE b.match_id = a.match_id
                          AND b.team <> a.team AND b.maps_won >= a.maps_won) AS won
       FROM s a)
 SELECT team, COUNT(*) AS matches_played, COUNT(*) FILTER (WHERE won) AS matches_won,
