@@ -262,8 +262,6 @@ def upload_stream_upsert(spark: SparkSession, source: str, state: str,
 
     Bad lines of every batch go to ``<state>/quarantine``.
     """
-    from matchlens.schema import MATCH_SCHEMA
-
     log_dir = f"{state}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -279,7 +277,12 @@ def upload_stream_upsert(spark: SparkSession, source: str, state: str,
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    row_schema = ", ".join(
-        ["file_name string", "line_no int", "loaded_at timestamp"]
-        + [f"`{f.name}` {f.dataType.simpleString()}" for f in MATCH_SCHEMA.fields])
-    return current_matches(read_log(spark, log_dir, row_schema))
+    return current_matches(read_log(spark, log_dir, row_log_schema()))
+
+
+def row_log_schema() -> str:
+    """Schema of the upsert stream's row log."""
+    from matchlens.schema import MATCH_SCHEMA
+
+    return ", ".join(["file_name string", "line_no int", "loaded_at timestamp"]
+                     + [f"`{f.name}` {f.dataType.simpleString()}" for f in MATCH_SCHEMA.fields])
