@@ -28,6 +28,11 @@ def is_win(result: str | Column = "result") -> Column:
     return col(result) == F.lit("Win")
 
 
+def map_key_present() -> Column:
+    """True where both fields of the map key (match_id, map_number) are set."""
+    return F.col("match_id").isNotNull() & F.col("map_number").isNotNull()
+
+
 def win_share(result: str | Column = "result") -> Column:
     """Rows whose result is exactly 'Win' over all rows of the group.
 

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import exact_rounded_mean, is_win, sorted_join
+from matchlens.functions.expressions import exact_rounded_mean, is_win, map_key_present, sorted_join
 from matchlens.operators._sql import rounded_sql
 
 
-def _map_key_present() -> F.Column:
-    return F.col("match_id").isNotNull() & F.col("map_number").isNotNull()
-
-
 def avg_map_duration(df: DataFrame, ordered: bool = False) -> DataFrame:
     """Row-weighted mean duration per (map, map_type), rounded to whole seconds.
 
@@ -74,7 +70,7 @@ def longest_shortest_maps(df: DataFrame, ordered: bool = False) -> DataFrame:
     distinct teams in binary order joined by ' vs ', computed only for the
     maps that are kept.
     """
-    cand = (df.where(F.col("map_duration").isNotNull() & _map_key_present())
+    cand = (df.where(F.col("map_duration").isNotNull() & map_key_present())
             .select("match_id", "map_number", "map", "map_duration").distinct())
     hist = cand.groupBy("map_duration").agg(F.count(F.lit(1)).alias("n"))
     stats = hist.agg(F.sum("n").alias("total"),
@@ -115,7 +111,7 @@ WHERE r.max_rank = 1 OR r.min_rank = 1
 
 def map_duration_conflicts(df: DataFrame) -> DataFrame:
     """Maps whose rows hold two or more distinct durations (NULLs ignored)."""
-    per_map = (df.where(_map_key_present() & F.col("map_duration").isNotNull())
+    per_map = (df.where(map_key_present() & F.col("map_duration").isNotNull())
                .groupBy("match_id", "map_number")
                .agg(F.size(F.collect_set("map_duration")).cast("long").alias("distinct_durations"),
                     F.min("map_duration").alias("min_duration"),
@@ -134,7 +130,7 @@ GROUP BY match_id, map_number HAVING COUNT(DISTINCT map_duration) >= 2
 def map_result_conflicts(df: DataFrame) -> DataFrame:
     """Maps where two or more teams have winning rows, or where no row is a win."""
     win = F.coalesce(is_win(), F.lit(False))
-    per_map = (df.where(_map_key_present())
+    per_map = (df.where(map_key_present())
                .groupBy("match_id", "map_number")
                .agg(F.size(F.collect_set(F.when(win, F.col("team")))).cast("long")
                     .alias("winning_teams"),

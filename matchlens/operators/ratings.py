@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import is_win
+from matchlens.operators.teams import match_map_winners
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
@@ -25,14 +25,7 @@ K_FACTOR = 32.0
 
 def series_outcomes(normalized: DataFrame) -> DataFrame:
     """One row per match with two teams: team_a < team_b, maps each won, and team_a's score."""
-    per_map = (normalized.where(F.col("match_id").isNotNull() & F.col("team").isNotNull())
-               .groupBy("match_id", "map_number")
-               .agg(F.collect_set("team").alias("teams"),
-                    F.min(F.when(is_win() & F.col("map_number").isNotNull(), F.col("team")))
-                    .alias("winner")))
-    per_match = per_map.groupBy("match_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
-        F.collect_list("winner").alias("winners"))
+    per_match = match_map_winners(normalized)
     two = per_match.where(F.size("teams") == 2)
     a, b = F.col("teams")[0], F.col("teams")[1]
     wins_a = F.size(F.filter("winners", lambda w: w == a))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import exact_rounded_ratio, is_win, win_share
+from matchlens.functions.expressions import exact_rounded_ratio, is_win, map_key_present, win_share
 from matchlens.functions.markers import normalize_missing
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL, WIN_SHARE_SQL, rounded_sql
 
@@ -117,17 +117,13 @@ WHERE NOT EXISTS (SELECT 1 FROM played x WHERE x.team = t.team AND x.map = p.map
 """
 
 
-def _map_key_present() -> F.Column:
-    return F.col("match_id").isNotNull() & F.col("map_number").isNotNull()
-
-
 def map_teams_and_winner(normalized: DataFrame) -> DataFrame:
     """One row per map (both key fields set): its sorted distinct teams and its winner.
 
     The winner is the smallest non-NULL team, in binary order, among the
     map's rows whose result is exactly 'Win'.
     """
-    return (normalized.where(_map_key_present())
+    return (normalized.where(map_key_present())
             .groupBy("match_id", "map_number")
             .agg(F.array_sort(F.collect_set("team")).alias("teams"),
                  F.min(F.when(is_win(), F.col("team"))).alias("winner")))
@@ -171,26 +167,36 @@ GROUP BY a.team, b.team
 """
 
 
+def match_map_winners(normalized: DataFrame) -> DataFrame:
+    """One row per match (non-NULL match_id): its distinct teams and the winner of each map.
+
+    Maps are reduced first to (teams, winner) and matches then to (teams,
+    winners), so per-match work runs on a handful of values per match
+    whatever the number of rows.  ``winners`` holds one entry per map with a
+    winner (a map needs both key fields).
+    """
+    per_map = (normalized.where(F.col("team").isNotNull() & F.col("match_id").isNotNull())
+               .groupBy("match_id", "map_number")
+               .agg(F.collect_set("team").alias("teams"),
+                    F.min(F.when(is_win() & map_key_present(), F.col("team"))).alias("winner")))
+    return per_map.groupBy("match_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("teams")))).alias("teams"),
+        F.collect_list("winner").alias("winners"))
+
+
 def team_series_standings(df: DataFrame) -> DataFrame:
     """League table from map winners.
 
     Input is the match table after missing-marker normalisation.  Each map
     (both key fields set) goes to its winner; a team plays every match (a
     non-NULL match_id) where it has a row, and wins it when the maps it got
-    strictly exceed every other team's in that match.  Maps are reduced to
-    (teams, winner) first and matches to (teams, winners) next, so the
-    per-match work runs on a handful of values per match.
+    strictly exceed every other team's in that match.
     """
-    with_team = df.where(F.col("team").isNotNull() & F.col("match_id").isNotNull())
-    per_map = with_team.groupBy("match_id", "map_number").agg(
-        F.collect_set("team").alias("teams"),
-        F.min(F.when(is_win() & _map_key_present(), F.col("team"))).alias("winner"))
-    per_match = per_map.groupBy("match_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("teams"))).alias("teams"),
-        F.collect_list("winner").alias("winners"))
+    per_match = match_map_winners(df)
     scores = F.transform("teams", lambda t: F.struct(
         t.alias("team"), F.size(F.filter("winners", lambda w: w == t)).alias("maps_won")))
-    rows = (per_match.select(F.explode(scores).alias("s"), scores.alias("scores"))
+    rows = (per_match.select(scores.alias("scores"))
+            .select(F.explode("scores").alias("s"), "scores")
             .select(F.col("s.team").alias("team"), F.col("s.maps_won").alias("maps_won"),
                     (F.size(F.filter("scores", lambda o: o["maps_won"] >= F.col("s.maps_won"))) == 1)
                     .alias("won")))
