@@ -154,7 +154,7 @@ GROUP BY hero_switched_to
 """
 
 
-def _stripped_hero_set(start_default: str | None) -> F.Column:
+def stripped_hero_pieces(start_default: str | None) -> F.Column:
     """Start and switches as one comma-joined text, split, stripped, cleaned."""
     start = F.coalesce("starting_hero", F.lit("" if start_default is None else start_default))
     text = F.concat(start, F.lit(","), F.coalesce("switches", F.lit("")))
@@ -169,7 +169,7 @@ def top_used_heroes(normalized: DataFrame, n: int = 20) -> DataFrame:
     start ('' when NULL) and switches are joined with a comma, split on
     single commas, stripped, cleaned of '' and 'None' and deduplicated.
     """
-    heroes = F.array_distinct(_stripped_hero_set(""))
+    heroes = F.array_distinct(stripped_hero_pieces(""))
     counts = _explode_count(normalized, heroes, "hero", "switch_count")
     return counts.orderBy(F.desc("switch_count"), F.asc("hero")).limit(n)
 
@@ -227,7 +227,7 @@ def hero_win_rate_stripped(normalized: DataFrame, more_than: int = 10,
     missing value gives); pass None to drop it instead.  The rate divides by
     all tuples, while ``total_matches`` counts only tuples with a result.
     """
-    heroes = _stripped_hero_set(null_start)
+    heroes = stripped_hero_pieces(null_start)
     tuples = (normalized.select("match_id", "map_number", "player", "result",
                                 F.explode(heroes).alias("all_heroes"))
               .distinct())

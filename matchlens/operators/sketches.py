@@ -41,9 +41,9 @@ def approx_hero_usage_heavy_hitters(df: DataFrame, share: float = 0.01) -> DataF
     than a sketch because the hero vocabulary is small; the threshold is
     taken against the exact row count, a scalar subquery.
     """
-    from matchlens.operators.heroes import _stripped_hero_set
+    from matchlens.operators.heroes import stripped_hero_pieces
 
-    heroes = F.array_distinct(_stripped_hero_set(""))
+    heroes = F.array_distinct(stripped_hero_pieces(""))
     counts = (df.select(F.explode(heroes).alias("hero"))
               .groupBy("hero").agg(F.count(F.lit(1)).alias("rows_estimate")))
     total = df.agg(F.count(F.lit(1))).scalar()

@@ -51,9 +51,9 @@ def test_heavy_hitters(spark, base):
     df = tables.scan_matches(spark, base)
     got = {r["hero"]: r["rows_estimate"] for r in sketches.approx_hero_usage_heavy_hitters(df).collect()}
     total = df.count()
-    from matchlens.operators.heroes import _stripped_hero_set
+    from matchlens.operators.heroes import stripped_hero_pieces
 
-    exact = {r["hero"]: r["n"] for r in df.select(F.explode(F.array_distinct(_stripped_hero_set(""))).alias("hero"))
+    exact = {r["hero"]: r["n"] for r in df.select(F.explode(F.array_distinct(stripped_hero_pieces(""))).alias("hero"))
              .groupBy("hero").agg(F.count(F.lit(1)).alias("n")).collect()}
     for hero, n in exact.items():
         if n >= 0.01 * total:
