@@ -19,6 +19,10 @@ def build_session(master: str | None = None, app_name: str = "matchlens",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               # The collected sets here are small (teams of a map, starts of a
+               # lineup), so hash aggregation can hold many more groups per
+               # task before falling back to sorting.
+               .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
