@@ -27,3 +27,19 @@ def test_figure_data_report(spark, data_dir):
             "top_players_by_damage", "top_players_by_healing", "top_players_by_elim"} <= set(summary)
     grid = spark.read.parquet(summary["team_map_win_matrix"]["path"])
     assert len(grid.columns) == 1 + tables.map_pool(spark, base).count()
+
+
+def test_figure_tables_equal_direct_computation(spark, data_dir):
+    from matchlens.functions.markers import normalize_missing
+    from matchlens.operators import heroes, outcomes
+    from matchlens.sources.uploads import ingest_uploads
+
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="report-"), "figures")
+    summary = {r["table"]: r["path"] for r in reports.figure_data_report(spark, base, out).collect()}
+    matches = normalize_missing(ingest_uploads(tables.upload_lines(spark, base)).drop("file_name", "line_no"))
+    won = outcomes.won_rate_by(matches, ["team", "match_phase"])
+    assert sorted(spark.read.parquet(summary["team_phase_won_rate"]).collect()) == sorted(won.collect())
+    used = heroes.top_used_heroes(matches).collect()
+    assert spark.read.parquet(summary["top_used_heroes"]).orderBy("switch_count", "hero").count() == len(used)
+    assert sorted(spark.read.parquet(summary["top_used_heroes"]).collect()) == sorted(used)
