@@ -131,6 +131,59 @@ FROM hero_list h CROSS JOIN maps LEFT JOIN p ON p.hero = h.hero LEFT JOIN b ON b
 """
 
 
+def hero_phase_pick_ban_rates(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog hero and match phase: maps started on and maps banned, as shares of the phase's maps.
+
+    Maps are distinct (match_id, map_number, match_phase) with all three set;
+    phases are compared exactly.  Bans are split on single commas and
+    trimmed, as in :func:`hero_pick_ban_rates`.  Only (hero, phase) pairs
+    with at least one pick or ban are listed.  The per-phase map counts are
+    a small per-phase aggregate joined on the phase.
+    """
+    keyed = df.where(F.col("match_id").isNotNull() & F.col("map_number").isNotNull()
+                     & F.col("match_phase").isNotNull())
+    facts = F.concat(
+        F.array(F.struct(F.lit("map").alias("kind"), F.lit("").alias("hero")),
+                F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
+        F.transform(F.coalesce(pieces("hero_bans", ","), _empty()),
+                    lambda b: F.struct(F.lit("ban").alias("kind"), F.trim(b).alias("hero"))))
+    per_map = (keyed.select("match_id", "map_number", "match_phase", F.explode(facts).alias("f"))
+               .select("match_id", "map_number", "match_phase", "f.kind", "f.hero")
+               .where(F.col("hero").isNotNull()).distinct())
+    counts = per_map.groupBy("match_phase", "hero").agg(
+        F.count_if(F.col("kind") == "map").alias("maps"),
+        F.count_if(F.col("kind") == "pick").alias("picked_maps"),
+        F.count_if(F.col("kind") == "ban").alias("banned_maps"))
+    totals = counts.groupBy("match_phase").agg(F.sum("maps").alias("phase_maps"))
+    heroes_only = counts.join(catalog.select("hero", "role"), "hero")
+    return (heroes_only.join(totals, "match_phase")
+            .select("hero", "role", "match_phase", "picked_maps", "banned_maps",
+                    (F.col("picked_maps") / F.col("phase_maps")).alias("pick_rate"),
+                    (F.col("banned_maps") / F.col("phase_maps")).alias("ban_rate")))
+
+
+HERO_PHASE_PICK_BAN_RATES_SQL = """
+WITH k AS (SELECT * FROM player_maps
+           WHERE match_id IS NOT NULL AND map_number IS NOT NULL AND match_phase IS NOT NULL),
+m AS (SELECT match_phase, COUNT(*) AS phase_maps
+      FROM (SELECT DISTINCT match_id, map_number, match_phase FROM k) GROUP BY 1),
+p AS (SELECT match_phase, starting_hero AS hero, COUNT(*) AS n
+      FROM (SELECT DISTINCT match_id, map_number, match_phase, starting_hero FROM k) GROUP BY 1, 2),
+b AS (SELECT match_phase, hero, COUNT(*) AS n FROM (
+        SELECT DISTINCT match_id, map_number, match_phase,
+               trim(unnest(string_split(hero_bans, ',')), ' ') AS hero
+        FROM k WHERE hero_bans IS NOT NULL) GROUP BY 1, 2),
+pb AS (SELECT COALESCE(p.match_phase, b.match_phase) AS match_phase, COALESCE(p.hero, b.hero) AS hero,
+              COALESCE(p.n, 0) AS picked, COALESCE(b.n, 0) AS banned
+       FROM p FULL JOIN b ON p.match_phase = b.match_phase AND p.hero = b.hero)
+SELECT h.hero, h.role, pb.match_phase, CAST(pb.picked AS BIGINT) AS picked_maps,
+       CAST(pb.banned AS BIGINT) AS banned_maps,
+       CAST(pb.picked AS DOUBLE) / m.phase_maps AS pick_rate,
+       CAST(pb.banned AS DOUBLE) / m.phase_maps AS ban_rate
+FROM pb JOIN hero_list h ON h.hero = pb.hero JOIN m ON m.match_phase = pb.match_phase
+"""
+
+
 # ---------------------------------------------------------------- switches and usage
 
 

@@ -76,6 +76,10 @@ def hero_pick_ban_rates(spark: SparkSession, base: str) -> DataFrame:
     return heroes.hero_pick_ban_rates(_matches(spark, base), tables.hero_catalog(spark, base))
 
 
+def hero_phase_pick_ban_rates(spark: SparkSession, base: str) -> DataFrame:
+    return heroes.hero_phase_pick_ban_rates(_matches(spark, base), tables.hero_catalog(spark, base))
+
+
 def hero_switch_frequency(spark: SparkSession, base: str) -> DataFrame:
     return heroes.hero_switch_frequency(_matches(spark, base))
 
