@@ -23,14 +23,25 @@ from matchlens.sources import tables
 from matchlens.sources.uploads import ingest_uploads
 
 
-def write_tables(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out: str) -> DataFrame:
-    """Write each result under ``out/<name>`` and summarise what was written."""
-    summaries = []
-    for name, build in results.items():
-        path = f"{out}/{name}"
-        build().write.parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"))
+def write_tables(spark: SparkSession, results: dict[str, Callable[[], DataFrame]], out: str,
+                 parallel: int = 4) -> DataFrame:
+    """Write each result under ``out/<name>`` and summarise what was written.
+
+    The writes are independent Spark jobs, submitted from up to ``parallel``
+    driver threads so that small jobs share the cluster instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> str:
+        name, build = item
+        build().write.parquet(f"{out}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, results.items()))
+    summaries = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("table"), F.lit(f"{out}/{name}").alias("path"), "rows")
+                 for name in written]
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
