@@ -12,26 +12,29 @@ from matchlens.schema import MATCH_COLUMN_NAMES
 def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: total rows, NULL rows and distinct non-NULL values (exact).
 
-    NULL counts come from one global aggregate.  Distinct values come from
-    one unpivot of the columns, as text, into (column_name, value) pairs that
-    are deduplicated with map-side combining; this avoids planning 24
-    separate distinct aggregates, which Spark would expand row by row.
-    Integer and boolean values print injectively, so text equality equals
-    value equality.
+    One scan unpivots the columns, as text, into (column, value) pairs
+    that are counted per pair with map-side combining; NULL is one value of
+    its own there.  Rows, NULLs and distinct values of each column then
+    follow from those counts, so the table is read once and no 24 separate
+    distinct aggregates are planned (Spark would expand each row 24 times
+    for them).  Integer and boolean values print injectively, so text
+    equality equals value equality.
     """
-    cols = [c for c in df.columns]
-    nulls = df.agg(F.count(F.lit(1)).alias("rows"),
-                   *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    null_rows = nulls.select("rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"))
-        for i, c in enumerate(cols)])).alias("p")).select("p.column_name", "rows", "p.null_count")
+    # Pairs are keyed by column position, cheaper to hash and shuffle than the name.
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c in cols])).alias("p")).select("p.column_name", "p.value")
-    distinct = (pairs.where(F.col("value").isNotNull()).distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (null_rows.join(distinct, "column_name", "left")
-            .select("column_name", "rows", "null_count",
+        F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("string").alias("value"))
+        for i, c in enumerate(df.columns)])).alias("p")).select("p.pos", "p.value")
+    counted = pairs.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = counted.groupBy("pos").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"))
+    # Every column of the table has a row, also when the table is empty.
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "pos int, column_name string")
+    return (names.join(per_column, "pos", "left")
+            .select("column_name",
+                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                    F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
                     F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")))
 
 
