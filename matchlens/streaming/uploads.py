@@ -226,13 +226,14 @@ def stream_team_win_rows(spark: SparkSession, source: str, state: str,
 _ROW_COLUMNS = ["file_name", "line_no", "loaded_at", *MATCH_COLUMN_NAMES]
 
 
-def row_log(batch: DataFrame) -> DataFrame:
-    """The kept (parsed and valid) lines of the batch, with their delivery time."""
-    return parse_upload_lines(batch).where(F.col("reason").isNull()).select(*_ROW_COLUMNS)
+def row_log(parsed: DataFrame) -> DataFrame:
+    """The kept (valid) lines of a parsed batch, with their delivery time."""
+    return parsed.where(F.col("reason").isNull()).select(*_ROW_COLUMNS)
 
 
-def quarantine_log(batch: DataFrame) -> DataFrame:
-    return parse_upload_lines(batch).where(F.col("reason").isNotNull()).select(
+def quarantine_log(parsed: DataFrame) -> DataFrame:
+    """The lines of a parsed batch that cannot become match rows, with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "loaded_at", "reason", "line")
 
 
@@ -265,12 +266,13 @@ def upload_stream_upsert(spark: SparkSession, source: str, state: str,
     log_dir = f"{state}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        # Parsed once; both logs are written from the same parsed lines.
+        parsed = parse_upload_lines(batch).persist()
         try:
-            write_batch_log(quarantine_log(cached), f"{state}/quarantine", batch_id)
-            write_batch_log(row_log(cached), log_dir, batch_id)
+            write_batch_log(quarantine_log(parsed), f"{state}/quarantine", batch_id)
+            write_batch_log(row_log(parsed), log_dir, batch_id)
         finally:
-            cached.unpersist()
+            parsed.unpersist()
 
     lines = upload_stream(spark, source, max_files_per_trigger)
     query = (lines.writeStream.foreachBatch(on_batch)
