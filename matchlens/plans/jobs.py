@@ -211,8 +211,8 @@ def with_won_flag(spark: SparkSession, base: str) -> DataFrame:
 def team_map_win_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Team-by-map grid of won shares, one column per map of the map pool."""
     flagged = outcomes.with_won_flag(_normalized(spark, base))
-    # The map pool is a small fixed dimension; its names fix the grid's columns.
-    pool = [r["map"] for r in tables.map_pool(spark, base).orderBy("map").collect()]
+    # The map pool's names fix the grid's columns.
+    pool = tables.map_pool_names(spark, base)
     return outcomes.team_map_win_matrix(flagged, pool)
 
 

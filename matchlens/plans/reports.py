@@ -83,8 +83,8 @@ def figure_data_report(spark: SparkSession, base: str, out: str) -> DataFrame:
     matches = normalize_missing(ingest_uploads(tables.upload_lines(spark, base)).drop("file_name", "line_no"))
     outcomes.with_won_flag(matches).write.parquet(f"{out}/with_won_flag")
     flagged = spark.read.parquet(f"{out}/with_won_flag")
-    # The map pool is a small fixed dimension; its names fix the grid's columns.
-    pool = [r["map"] for r in tables.map_pool(spark, base).orderBy("map").collect()]
+    # The map pool's names fix the grid's columns.
+    pool = tables.map_pool_names(spark, base)
     results = {
         "map_winners": lambda: outcomes.map_winners(matches),
         "team_phase_won_rate": lambda: outcomes.team_phase_won_rate(flagged).orderBy("team", "match_phase"),

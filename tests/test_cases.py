@@ -259,3 +259,18 @@ def test_catalog_from_names(spark):
     assert rows(cat, "hero", "role") == [("A", "Tank"), ("Kōri", "Support"), ("Rook:7", "DPS")]
     df = matches(spark, {"hero_bans": "A, Kōri"})
     assert as_dict(heroes.hero_ban_frequency(df, cat), "hero", "ban_count") == {"A": 1, "Rook:7": 0, "Kōri": 1}
+
+
+def test_profile_counts_nulls_repeats_and_empty_tables(spark):
+    df = matches(spark, {"team": "T0"}, {"team": "T0"}, {"team": None},
+                 {"team": "t0 ", "switches": ""}, {"team": "None"})
+    profile = {r["column_name"]: (r["rows"], r["null_count"], r["distinct_values"])
+               for r in quality.column_null_profile(df).collect()}
+    assert len(profile) == 24
+    assert profile["team"] == (5, 1, 3)
+    assert profile["switches"] == (5, 4, 1)
+    assert profile["hero_bans"] == (5, 5, 0)
+    assert profile["has_sb"] == (5, 0, 1)
+    empty = quality.column_null_profile(matches(spark))
+    assert sorted(set((r["rows"], r["null_count"], r["distinct_values"]) for r in empty.collect())) == [(0, 0, 0)]
+    assert empty.count() == 24

@@ -49,3 +49,18 @@ def test_scans_read_only_needed_columns(spark, base):
 def test_upload_cells_extracted_once(spark, base):
     text = plan_text(jobs.upload_quarantine(spark, base))
     assert text.count("regexp_extract_all") == 1
+
+
+def test_map_pool_names_are_bounded(spark, tmp_path):
+    from matchlens.sources import tables
+
+    spark.createDataFrame([(f"Map{i:02d}", "Hold") for i in range(12)], "map string, map_type string") \
+        .write.parquet(str(tmp_path / "map_pool.parquet"))
+    assert tables.map_pool_names(spark, str(tmp_path)) == [f"Map{i:02d}" for i in range(12)]
+    previous = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "10")
+    try:
+        with pytest.raises(ValueError):
+            tables.map_pool_names(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", previous)
