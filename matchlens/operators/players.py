@@ -79,6 +79,37 @@ GROUP BY player, team
 """
 
 
+def player_hero_performance(df: DataFrame) -> DataFrame:
+    """Per player and starting hero: rows, mean damage, healing and eliminations, and row win rate.
+
+    A scouting view of how each player performs on each hero they start.
+    Rows without a player or a starting hero, or starting on the 'None'
+    placeholder, name no hero and are left out; names are compared exactly.
+    Means skip NULL measures (NULL when a measure is never recorded);
+    win_rate is rows whose result is exactly 'Win' over all rows of the
+    group.  One aggregation with map-side combining, so a player holding a
+    large share of rows is reduced before the shuffle.
+    """
+    rows = df.where(F.col("player").isNotNull() & F.col("starting_hero").isNotNull()
+                    & (F.col("starting_hero") != "None"))
+    return rows.groupBy("player", "starting_hero").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("damage").alias("avg_damage"),
+        F.avg("healing").alias("avg_healing"),
+        F.avg("elim").alias("avg_elims"),
+        (F.count_if(F.col("result") == "Win") / F.count(F.lit(1))).alias("win_rate"))
+
+
+PLAYER_HERO_PERFORMANCE_SQL = """
+SELECT player, starting_hero, COUNT(*) AS rows, AVG(damage) AS avg_damage,
+       AVG(healing) AS avg_healing, AVG(elim) AS avg_elims,
+       CAST(COUNT(*) FILTER (WHERE result = 'Win') AS DOUBLE) / COUNT(*) AS win_rate
+FROM player_maps
+WHERE player IS NOT NULL AND starting_hero IS NOT NULL AND starting_hero <> 'None'
+GROUP BY player, starting_hero
+"""
+
+
 TOP_PLAYERS_SQL = f"""
 SELECT player,
        {rounded_sql("SUM(damage)", "COUNT(*)", 0)} AS avg_damage,

@@ -154,6 +154,10 @@ def player_kda(spark: SparkSession, base: str) -> DataFrame:
     return players.player_kda(_matches(spark, base))
 
 
+def player_hero_performance(spark: SparkSession, base: str) -> DataFrame:
+    return players.player_hero_performance(_matches(spark, base))
+
+
 # ---------------------------------------------------------------- maps
 
 def avg_map_duration(spark: SparkSession, base: str) -> DataFrame:

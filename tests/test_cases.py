@@ -274,3 +274,16 @@ def test_profile_counts_nulls_repeats_and_empty_tables(spark):
     empty = quality.column_null_profile(matches(spark))
     assert sorted(set((r["rows"], r["null_count"], r["distinct_values"]) for r in empty.collect())) == [(0, 0, 0)]
     assert empty.count() == 24
+
+
+def test_player_hero_performance(spark):
+    df = matches(spark, {"damage": 100, "result": "Win"}, {"damage": None, "result": "win"},
+                 {"damage": 300, "result": None}, {"starting_hero": "None"},
+                 {"starting_hero": None}, {"player": None})
+    got = [r.asDict() for r in players.player_hero_performance(df).collect()]
+    assert len(got) == 1
+    r = got[0]
+    assert (r["player"], r["starting_hero"], r["rows"]) == ("P1", "A", 3)
+    assert r["avg_damage"] == 200.0 and r["avg_healing"] == 10.0
+    assert r["win_rate"] == 1 / 3
+    assert players.player_hero_performance(matches(spark)).count() == 0
