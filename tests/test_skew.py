@@ -50,3 +50,38 @@ def test_team_aggregates_combine_before_shuffle(spark, skewed_base):
                    heroes.player_versatility(df)):
         text = plan_text(result)
         assert "partial_" in text and "hashpartitioning(" in text
+
+
+@pytest.fixture(scope="module")
+def keyless_base(spark, data_dir):
+    """The sf0.01 tables plus copies of rows with a NULL match_id, a third of all rows."""
+    src = os.path.join(data_dir, "sf0.01")
+    df = spark.read.parquet(os.path.join(src, "player_maps.parquet"))
+    extra = df.limit(df.count() // 2).withColumn("match_id", F.lit(None).cast("string"))
+    out = tempfile.mkdtemp(prefix="keyless-")
+    df.unionByName(extra).write.parquet(os.path.join(out, "player_maps.parquet"))
+    for t in ("hero_list", "map_pool", "cohort_teams", "scoreboard_csv"):
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(out, f"{t}.parquet"))
+    return out
+
+
+def test_keyless_rows_spread_over_join_partitions(spark, keyless_base):
+    from matchlens.sources import tables
+
+    df = normalize_missing(tables.scan_matches(spark, keyless_base))
+    assert_same(outcomes.with_won_flag(df), outcomes.WITH_WON_FLAG_SQL, keyless_base)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # `won` reads the winner, so the join cannot be optimised away.
+        sizes = [r["keyless"] for r in outcomes.with_won_flag(df)
+                 .groupBy(F.spark_partition_id().alias("p"))
+                 .agg(F.count_if(F.col("match_id").isNull()).alias("keyless"),
+                      F.sum("won").alias("w")).collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # Without spreading, one join partition would hold every keyless row.
+    assert len(sizes) == 8
+    assert max(sizes) < 0.25 * sum(sizes)
