@@ -284,12 +284,19 @@ def deduplicate_match_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_team_phase_win_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Write the team and phase win rates as CSV, read them back and check they are equal."""
+    """Write the team and phase win rates as CSV, read them back and check they are equal.
+
+    The rates are computed once into a Parquet copy in the run folder; the
+    CSV is written from that copy and compared with it, so the match table
+    is scanned once rather than for the write and for each comparison.
+    """
     from matchlens.session import run_dir
     from matchlens.sources.files import export_result
 
-    computed = teams.team_phase_win_rate(_matches(spark, base))
-    back = export_result(computed, run_dir(spark, "export_team_phase_win_rate"))
+    out = run_dir(spark, "export_team_phase_win_rate")
+    teams.team_phase_win_rate(_matches(spark, base)).write.parquet(f"{out}/computed")
+    computed = spark.read.parquet(f"{out}/computed")
+    back = export_result(computed, f"{out}/csv")
     missing = computed.exceptAll(back).limit(1).count() + back.exceptAll(computed).limit(1).count()
     if missing:
         raise RuntimeError("CSV round trip of team_phase_win_rate changed its rows")
