@@ -125,15 +125,24 @@ def compact_log(spark: SparkSession, log_dir: str, schema, files: int | None = N
 
 
 def run_stream(lines: DataFrame, to_log: Callable[[DataFrame], DataFrame], state: str,
-               once: bool = True) -> None:
+               once: bool = True, reuse_batch: bool = False) -> None:
     """Run the stream until the input available now is processed.
 
     ``to_log`` turns one micro-batch of upload lines into its log rows.
+    Set ``reuse_batch`` when it reads the batch more than once, so the
+    batch's files are read once and kept for the duration of the batch.
     """
     log_dir = f"{state}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_log(to_log(batch), log_dir, batch_id)
+        if not reuse_batch:
+            write_batch_log(to_log(batch), log_dir, batch_id)
+            return
+        kept = batch.persist()
+        try:
+            write_batch_log(to_log(kept), log_dir, batch_id)
+        finally:
+            kept.unpersist()
 
     writer = (lines.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", f"{state}/checkpoint"))
@@ -188,7 +197,9 @@ def daily_volume(log: DataFrame) -> DataFrame:
 def upload_daily_volume(spark: SparkSession, source: str, state: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the uploads at ``source`` and return the daily volume over everything seen."""
-    run_stream(upload_stream(spark, source, max_files_per_trigger), delivery_log, state)
+    # delivery_log counts every line and parses the data lines: two reads of the batch.
+    run_stream(upload_stream(spark, source, max_files_per_trigger), delivery_log, state,
+               reuse_batch=True)
     return daily_volume(read_log(spark, f"{state}/log", DELIVERY_LOG_SCHEMA))
 
 
