@@ -64,3 +64,11 @@ def test_map_pool_names_are_bounded(spark, tmp_path):
             tables.map_pool_names(spark, str(tmp_path))
     finally:
         spark.conf.set("spark.sql.pivotMaxValues", previous)
+
+
+def test_column_profile_reads_the_table_once(spark, data_dir):
+    from matchlens.operators import quality
+    from matchlens.sources import tables
+
+    text = plan_text(quality.column_null_profile(tables.scan_matches(spark, os.path.join(data_dir, "sf0.001"))))
+    assert text.count("player_maps.parquet") == 1
