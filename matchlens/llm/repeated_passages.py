@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.staging import shuffle_partitions, split_by_keys, staged
-from matchlens.llm.words import (find_words, hash_words, rolling_hashes, runs_within, text_buffer,
+from matchlens.llm.words import (find_words, hash_words, mixed, rolling_hashes, runs_within, text_buffer,
                                  text_slices)
 
 KEY = ["doc_id", "variant"]
@@ -41,11 +41,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
                         F.hash("text").alias("variant"), "text")
-    marks = (texts.mapInArrow(_hash_runs(width, shuffle_partitions(spark)),
-                              "bucket int, hashes binary, doc_ids binary, variants binary, counts binary, starts binary")
-             .groupBy("bucket").applyInArrow(_later_occurrences, "doc_id long, variant int, starts binary")
-             .groupBy(*KEY).agg(F.collect_list("starts").alias("starts"))
-             .mapInArrow(_merge_starts(width), "doc_id long, variant int, removed array<struct<start:int,end:int>>"))
+    buckets = 2 * shuffle_partitions(spark)
+    packed = "doc_ids binary, variants binary, counts binary, starts binary"
+    marks = (texts.mapInArrow(_hash_runs(width, buckets), f"bucket int, hashes binary, {packed}")
+             .groupBy("bucket").applyInArrow(_later_occurrences(buckets), f"part int, {packed}")
+             .groupBy("part").applyInArrow(_merge_starts(width),
+                                           "doc_id long, variant int, removed array<struct<start:int,end:int>>"))
     marks = staged(spark, marks, "repeated-passages")
     marked, clean = split_by_keys(texts, marks, KEY)
     both = marked.join(marks, KEY, "left").unionByName(
@@ -65,6 +66,32 @@ def _unplanes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
+def _pack(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Run starts in order of document and start, each document named once."""
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
+    at = np.flatnonzero(new)
+    steps = np.diff(starts, prepend=0)
+    steps[at] = starts[at]
+    return (_planes(ids[at]), variants[at].tobytes(), _planes(np.diff(at, append=len(ids)).astype(np.uint32)),
+            _planes(steps.astype(np.uint32)))
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    counts = _unplanes(row["counts"], np.uint32)
+    sums = np.cumsum(_unplanes(row["starts"], np.uint32), dtype=np.int64)
+    at = np.cumsum(counts, dtype=np.int64) - counts
+    starts = sums - np.repeat(np.where(at > 0, sums[at - 1], 0), counts)
+    return (np.repeat(_unplanes(row["doc_ids"], np.int64), counts),
+            np.repeat(np.frombuffer(row["variants"], np.int32), counts), starts)
+
+
+def _packed_table(key: str, rows: list[tuple]) -> pa.Table:
+    names = [key, "doc_ids", "variants", "counts", "starts"]
+    return pa.table({name: pa.array([row[i] for row in rows], pa.binary() if i else pa.int32())
+                     for i, name in enumerate(names)})
+
+
 def _hash_runs(width: int, buckets: int) -> Callable[[Batches], Batches]:
     """Sends the first occurrence of each run in a slice of documents to its hash's bucket.
 
@@ -95,7 +122,7 @@ def _slice_rows(part: pa.RecordBatch, width: int, buckets: int) -> Batches:
     if not len(runs):
         return
     hashes = rolling_hashes(hash_words(data, words), width)[runs]
-    starts = (runs - words.first[texts]).astype(np.uint32)
+    starts = runs - words.first[texts]
     by_hash = np.argsort(hashes, kind="stable")
     fresh = np.ones(len(by_hash), bool)
     fresh[1:] = hashes[by_hash[1:]] != hashes[by_hash[:-1]]
@@ -106,79 +133,78 @@ def _slice_rows(part: pa.RecordBatch, width: int, buckets: int) -> Batches:
     groups = [(b, leading[by_bucket[cuts[b]:cuts[b + 1]]], True) for b in range(buckets) if cuts[b] < cuts[b + 1]]
     if not fresh.all():
         groups.append((int(ids[0]) % buckets, np.sort(by_hash[~fresh]), False))
-    columns: list[list] = [[], [], [], [], [], []]
-    for b, own, hashed in groups:
-        at = np.flatnonzero(np.diff(texts[own], prepend=-1))
-        docs = texts[own[at]]
-        counts = np.diff(at, append=len(own)).astype(np.uint32)
-        steps = np.diff(starts[own], prepend=np.uint32(0))
-        steps[at] = starts[own[at]]
-        for column, value in zip(columns, (
-                b, _planes(hashes[own]) if hashed else None, _planes(ids[docs]), variants[docs].tobytes(),
-                _planes(counts), _planes(steps)), strict=True):
-            column.append(value)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-        ["bucket", "hashes", "doc_ids", "variants", "counts", "starts"])
-
-
-def _later_occurrences(table: pa.Table) -> pa.Table:
-    """Of all runs in a bucket, those whose hash also occurs earlier; and the repeats found before."""
-    hashed, known = [], []
-    for row in table.to_pylist():
-        counts = _unplanes(row["counts"], np.uint32)
-        sums = np.cumsum(_unplanes(row["starts"], np.uint32), dtype=np.int64)
-        at = np.cumsum(counts) - counts
-        starts = sums - np.repeat(np.where(at > 0, sums[at - 1], 0), counts)
-        ids = np.repeat(_unplanes(row["doc_ids"], np.int64), counts)
-        variants = np.repeat(np.frombuffer(row["variants"], np.int32), counts)
-        if row["hashes"] is None:
-            known.append((ids, variants, starts))
-        else:
-            hashed.append((ids, variants, starts, _unplanes(row["hashes"], np.uint64)))
-    found = known
-    if hashed:
-        ids, variants, starts, hashes = (np.concatenate(x) for x in zip(*hashed, strict=True))
-        order = np.argsort(hashes)
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        shared = np.zeros(len(order), bool)
-        shared[1:] |= same
-        shared[:-1] |= same
-        some = order[shared]
-        some = some[np.lexsort((starts[some], variants[some], ids[some], hashes[some]))]
-        ids, variants, starts, hashes = ids[some], variants[some], starts[some], hashes[some]
-        leads = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-        lead = np.repeat(leads, np.diff(leads, append=len(hashes)))
-        later = (ids != ids[lead]) | (variants != variants[lead]) | (starts != starts[lead])
-        found = [*known, (ids[later], variants[later], starts[later])]
-    ids, variants, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((starts, variants, ids))
-    ids, variants, starts = ids[order], variants[order], starts[order].astype(np.uint32)
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
-    at = np.flatnonzero(new)
-    offsets = np.append(at, len(ids)).astype(np.int32) * 4
-    return pa.table({
-        "doc_id": ids[at], "variant": variants[at],
-        "starts": pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(starts)])})
+    packed = [(b, *_pack(ids[texts[own]], variants[texts[own]], starts[own])) for b, own, _ in groups]
+    table = _packed_table("bucket", packed).add_column(
+        1, "hashes", pa.array([_planes(hashes[own]) if hashed else None for _, own, hashed in groups], pa.binary()))
+    yield from table.to_batches()
 
 
-def _merge_starts(width: int) -> Callable[[Batches], Batches]:
-    """Joins the runs that start at the collected positions into maximal intervals."""
+def _later_occurrences(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Of all runs in a bucket, those whose hash also occurs earlier; and the repeats found before.
 
-    def rows(batches: Batches) -> Batches:
-        for batch in batches:
-            spans = []
-            for lists in batch.column("starts"):
-                starts = np.unique(np.frombuffer(b"".join(lists.as_py()), np.uint32)).astype(np.int64)
-                opens = np.flatnonzero(np.diff(starts, prepend=-width - 1) > width)
-                ends = starts[np.append(opens[1:], len(starts)) - 1] + width
-                spans.append([{"start": a, "end": b} for a, b in zip(starts[opens].tolist(), ends.tolist(), strict=True)])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, kind)],
-                                             ["doc_id", "variant", "removed"])
+    They leave packed by parts of the documents, so the number of rows does not
+    depend on the number of repeats.
+    """
 
-    return rows
+    def find(table: pa.Table) -> pa.Table:
+        hashed, found = [], []
+        for batch in table.to_batches():
+            for row in batch.to_pylist():
+                if row["hashes"] is None:
+                    found.append(_unpack(row))
+                else:
+                    hashed.append((*_unpack(row), _unplanes(row["hashes"], np.uint64)))
+        if hashed:
+            found.append(_repeats(*(np.concatenate(x) for x in zip(*hashed, strict=True))))
+        ids, variants, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+        part = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((starts, variants, ids, part))
+        ids, variants, starts, part = ids[order], variants[order], starts[order], part[order]
+        cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
+        return _packed_table("part", [(p, *_pack(ids[a:b], variants[a:b], starts[a:b]))
+                                      for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b])
+
+    return find
+
+
+def _repeats(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray,
+             hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs but the first of each hash; a document given twice does not repeat itself."""
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(order), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
+    some = order[shared]
+    some = some[np.lexsort((starts[some], variants[some], ids[some], hashes[some]))]
+    ids, variants, starts, hashes = ids[some], variants[some], starts[some], hashes[some]
+    leads = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+    lead = np.repeat(leads, np.diff(leads, append=len(hashes)))
+    later = (ids != ids[lead]) | (variants != variants[lead]) | (starts != starts[lead])
+    return ids[later], variants[later], starts[later]
+
+
+def _merge_starts(width: int) -> Callable[[pa.Table], pa.Table]:
+    """Joins each document's repeated runs into maximal intervals."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        ids, variants, starts = (np.concatenate(x) for x in zip(*map(_unpack, table.to_pylist()), strict=True))
+        order = np.lexsort((starts, variants, ids))
+        ids, variants, starts = ids[order], variants[order], starts[order]
+        other = np.ones(len(ids), bool)
+        other[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
+        apart = other.copy()
+        apart[1:] |= np.diff(starts) > width
+        opens = np.flatnonzero(apart)
+        ends = starts[np.append(opens[1:], len(starts)) - 1] + width
+        spans = pa.StructArray.from_arrays([pa.array(starts[opens].astype(np.int32)), pa.array(ends.astype(np.int32))],
+                                           ["start", "end"])
+        at = np.flatnonzero(other)
+        offsets = np.append(np.searchsorted(opens, at), len(opens)).astype(np.int32)
+        return pa.table({"doc_id": ids[at], "variant": variants[at],
+                         "removed": pa.ListArray.from_arrays(pa.array(offsets), spans)})
+
+    return merge
 
 
 def _cut(batches: Batches) -> Batches:
