@@ -9,11 +9,16 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.decontamination import find_leaks
+from matchlens.llm.html_text import extract_main_text
+from matchlens.llm.language import identify_languages, learn_languages
+from matchlens.llm.mixing import document_kind, sample_to_targets
 from matchlens.llm.near_duplicates import near_duplicate_groups
 from matchlens.llm.repeated_passages import remove_repeated_passages
+from matchlens.llm.secret_scan import PATTERNS, scan_secrets
 from matchlens.llm.token_counts import section_token_counts
 from matchlens.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from matchlens.llm.top_k import top_k_by_inner_product
@@ -61,3 +66,51 @@ def digest_token_files(docs: DataFrame) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Each document's group of near-duplicates, linked at a similarity of 0.75 over five-word shingles."""
     return near_duplicate_groups(_table(spark, base, "documents"), words=5, percent=75)
+
+
+def find_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, up to a fifth of its words changed."""
+    return find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def predict_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from labelled documents outside a held-out quarter."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    model = learn_languages(docs.where("not held_out"))
+    return (identify_languages(docs.select("doc_id", "held_out", "text"), model)
+            .select("doc_id", "held_out", "lang_pred", "score", "ambiguous"))
+
+
+def extract_page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return extract_main_text(_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mix_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's chance in a mix with milder shares of source, language and topic, and whether it is drawn."""
+    docs = _table(spark, base, "documents").select("doc_id", "source", "lang", document_kind().alias("topic"),
+                                                   count_words().alias("n_words"))
+    return mix_documents(docs)
+
+
+def count_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``source``, ``lang``, ``topic`` and ``n_words``, sampled to the production targets."""
+    return sample_to_targets(docs, F.col("n_words"), {"source": 0.8, "lang": 0.8, "topic": 0.9})
+
+
+def find_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Numbers and places of the secrets in every document; single patterns also as a digest."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base_spans = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    return scan_secrets(_table(spark, base, "documents")).select(
+        "doc_id", *map(count, PATTERNS), F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
