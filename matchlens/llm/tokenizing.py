@@ -11,7 +11,9 @@ import pyarrow as pa
 from matchlens.llm.words import find_words, hash_words, text_buffer
 
 #: Words remembered by one task; beyond it the memory starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
+#: Texts whose encodings are held at once; each is far larger than its ids.
+ENCODINGS_AT_ONCE = 4096
 PROBE = "Two words, it's a  test.\n<x> ok"
 
 
@@ -60,14 +62,17 @@ class TextEncoder:
         self.table = np.zeros((3, 0), np.int32)
 
     def _learn(self, texts: list[str]) -> None:
-        found = self._encode(texts)
-        counts = np.fromiter((len(e.ids) for e in found), np.int64, len(found))
-        ids = [i for e in found for i in e.ids]
-        spans = np.zeros((len(ids), 2), np.int32)
-        if self.spans and ids:
-            spans = np.array([s for e in found for s in e.offsets], np.int32)
-        self.table = np.concatenate([self.table, np.vstack([np.array(ids, np.int32), spans.T])], axis=1)
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+        counts, tables = [np.zeros(0, np.int64)], [self.table]
+        for at in range(0, len(texts), ENCODINGS_AT_ONCE):
+            found = self._encode(texts[at:at + ENCODINGS_AT_ONCE])
+            counts.append(np.fromiter((len(e) for e in found), np.int64, len(found)))
+            table = np.zeros((3, counts[-1].sum()), np.int32)
+            table[0] = np.fromiter((i for e in found for i in e.ids), np.int32, table.shape[1])
+            if self.spans and table.size:
+                table[1:] = np.array([s for e in found for s in e.offsets], np.int32).T
+            tables.append(table)
+        self.table = np.concatenate(tables, axis=1)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(counts))])
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Ids and character spans of the tokens of each text; a NULL text has none."""
