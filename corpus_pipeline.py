@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.decontamination import find_leaks
 from matchlens.llm.language import identify_languages, learn_languages
-from matchlens.llm.mixing import document_kind
+from matchlens.llm.mixing import count_words, document_kind
 from matchlens.llm.near_duplicates import near_duplicate_groups
-from matchlens.llm.queries import count_words, digest_token_files, mix_documents
+from matchlens.llm.queries import digest_token_files, mix_documents
 from matchlens.llm.staging import split_by_keys, staged
 
 
@@ -37,8 +37,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def sample_mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Samples documents so that shares of source, language and topic in all tokens become milder."""
-    measured = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", document_kind().alias("topic"),
-                           count_words().alias("n_words"))
+    text = F.col("text")
+    measured = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", document_kind(text).alias("topic"),
+                           count_words(text).alias("n_words"))
     return mix_documents(measured).where("sampled").select("row.*")
 
 

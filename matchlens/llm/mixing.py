@@ -81,10 +81,21 @@ def sample_to_targets(docs: DataFrame, tokens: Column, exponents: dict[str, floa
             .select(*others, F.col("_chance").alias("probability"), (drawn < F.col("_chance")).alias("sampled")))
 
 
-def document_kind(text: str = "text") -> Column:
+def _occurrences(text: Column, part: str) -> Column:
+    """How often ``part`` occurs: plain replacement costs far less than a regular expression."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))) / F.lit(len(part))
+
+
+def count_words(text: Column) -> Column:
+    """Words of a text by its spaces and line feeds, a cheap measure of its tokens; 0 if it is NULL or empty."""
+    return F.when(F.octet_length(text) > 0, _occurrences(text, " ") + _occurrences(text, "\n") + 1).otherwise(0).cast("long")
+
+
+def document_kind(text: Column) -> Column:
     """A coarse topic told from the form of a text: ``legal``, ``table``, ``symbols``, ``capitals`` or ``prose``."""
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    return (F.when(F.col(text).rlike(r"(?i)\b(licen[cs]ed?|copyright)\b"), "legal")
-            .when(4 * F.regexp_count(text, F.lit(r" \| ")) > words, "table")
-            .when(2 * F.regexp_count(text, F.lit(r"[#$%&*]{3}")) > words, "symbols")
-            .when(F.col(text) == F.upper(text), "capitals").otherwise("prose"))
+    lower = F.lower(text)
+    cells, words = _occurrences(text, " | "), _occurrences(text, " ")
+    marks = reduce(Column.__add__, (_occurrences(text, 3 * c) for c in "#$%&*"))
+    return (F.when(lower.contains("license") | lower.contains("licence") | lower.contains("copyright"), "legal")
+            .when(4 * cells > words, "table").when(2 * marks > words, "symbols")
+            .when((F.upper(text) == text) & (lower != text), "capitals").otherwise("prose"))

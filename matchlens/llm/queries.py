@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from matchlens.llm.decontamination import find_leaks
 from matchlens.llm.html_text import extract_main_text
 from matchlens.llm.language import identify_languages, learn_languages
-from matchlens.llm.mixing import document_kind, sample_to_targets
+from matchlens.llm.mixing import count_words, document_kind, sample_to_targets
 from matchlens.llm.near_duplicates import near_duplicate_groups
 from matchlens.llm.repeated_passages import remove_repeated_passages
 from matchlens.llm.secret_scan import PATTERNS, scan_secrets
+from matchlens.llm.staging import staged
 from matchlens.llm.token_counts import section_token_counts
 from matchlens.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from matchlens.llm.top_k import top_k_by_inner_product
@@ -89,13 +90,10 @@ def extract_page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     """Each document's chance in a mix with milder shares of source, language and topic, and whether it is drawn."""
-    docs = _table(spark, base, "documents").select("doc_id", "source", "lang", document_kind().alias("topic"),
-                                                   count_words().alias("n_words"))
-    return mix_documents(docs)
-
-
-def count_words() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    text = F.col("text")
+    docs = _table(spark, base, "documents").select("doc_id", "source", "lang", document_kind(text).alias("topic"),
+                                                   count_words(text).alias("n_words"))
+    return mix_documents(staged(spark, docs, "measured-documents"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
