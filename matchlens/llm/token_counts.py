@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchlens.llm.tokenizing import TextEncoder
+from matchlens.llm.tokenizing import TextEncoder, shared_encoder
 from matchlens.llm.words import text_slices
 
 Sections = Callable[[str], list[tuple[int, int]]]
@@ -39,7 +39,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, sections: Sections = l
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch):
                 yield _count(part, encoder, sections)

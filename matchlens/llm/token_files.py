@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm import varints
 from matchlens.llm.staging import shuffle_partitions, staged
-from matchlens.llm.tokenizing import TextEncoder
+from matchlens.llm.tokenizing import shared_encoder
 from matchlens.llm.words import text_slices
 from matchlens.session import run_dir
 
@@ -101,7 +101,7 @@ def _encode_texts(tokenizer: str, end_id: int) -> Callable[[Batches], Batches]:
     def rows(batches: Batches) -> Batches:
         import zstandard
 
-        encoder, packer = TextEncoder(tokenizer, spans=False), zstandard.ZstdCompressor(level=3)
+        encoder, packer = shared_encoder(tokenizer, spans=False), zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for part in text_slices(batch):
                 tokens = encoder.encode(part.column("text"))

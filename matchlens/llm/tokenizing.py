@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import sys
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -10,20 +12,20 @@ import pyarrow as pa
 
 from matchlens.llm.words import find_words, hash_words, text_buffer
 
-#: Words remembered by one task; beyond it the memory starts anew.
-MOST_WORDS = 500_000
+#: Words remembered by one Python worker; beyond it the memory starts anew.
+MOST_WORDS = 2_000_000
 #: Texts whose encodings are held at once; each is far larger than its ids.
 ENCODINGS_AT_ONCE = 4096
 PROBE = "Two words, it's a  test.\n<x> ok"
 
 
 class Tokens(NamedTuple):
-    """Ids of all tokens, the text's own from ``first[i]`` to ``first[i + 1]``, and their characters."""
+    """Ids of all tokens, text ``i``'s own from ``first[i]`` to ``first[i + 1]``, and their characters if asked for."""
 
     ids: np.ndarray
     first: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    starts: np.ndarray | None
+    ends: np.ndarray | None
 
 
 def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -32,6 +34,19 @@ def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(skipped, counts)
 
 
+def shared_encoder(path: str, spans: bool = True) -> TextEncoder:
+    """The worker's encoder for a tokenizer file.
+
+    Spark runs many tasks in one Python worker, but unpickles their functions, and with them
+    this module's variables, anew. What should outlive a task is kept in a module of its own.
+    """
+    memory = vars(sys.modules.setdefault("matchlens_worker_memory", ModuleType("matchlens_worker_memory")))
+    key = f"{path}:{spans}"
+    if key not in memory:
+        memory[key] = TextEncoder(path, spans)
+    return memory[key]
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
 
@@ -57,16 +72,17 @@ class TextEncoder:
         return encode(texts, add_special_tokens=False)
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)
+        self.entries = np.zeros(0, np.int32)
         self.first = np.zeros(1, np.int64)
-        self.table = np.zeros((3, 0), np.int32)
+        self.table = np.zeros((3 if self.spans else 1, 0), np.int32)
 
     def _learn(self, texts: list[str]) -> None:
         counts, tables = [np.zeros(0, np.int64)], [self.table]
         for at in range(0, len(texts), ENCODINGS_AT_ONCE):
             found = self._encode(texts[at:at + ENCODINGS_AT_ONCE])
             counts.append(np.fromiter((len(e) for e in found), np.int64, len(found)))
-            table = np.zeros((3, counts[-1].sum()), np.int32)
+            table = np.zeros((len(self.table), counts[-1].sum()), np.int32)
             table[0] = np.fromiter((i for e in found for i in e.ids), np.int32, table.shape[1])
             if self.spans and table.size:
                 table[1:] = np.array([s for e in found for s in e.offsets], np.int32).T
@@ -79,23 +95,28 @@ class TextEncoder:
         if not self.by_word:
             self._forget()
             self._learn([t or "" for t in texts.to_pylist()])
-            return Tokens(self.table[0], self.first, self.table[1], self.table[2])
+            return Tokens(self.table[0], self.first, *(self.table[1:] if self.spans else (None, None)))
         data, offsets = text_buffer(texts)
         words = find_words(data, offsets)
         hashes, at, which = np.unique(hash_words(data, words), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > MOST_WORDS:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        place = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, 0)[place] != hashes)
+        if len(new):
             raw = data.tobytes()
+            entries = np.arange(len(self.first) - 1, len(self.first) - 1 + len(new), dtype=np.int32)
             self._learn([raw[a:b].decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist(), strict=True)])
-            begin = len(self.known)
-            self.known.update((keys[i], begin + k) for k, i in enumerate(new))
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
+            self.entries = np.insert(self.entries, place[new], entries)
+            self.known = np.insert(self.known, place[new], hashes[new])
+            place = np.searchsorted(self.known, hashes)
+        entry = self.entries[place][which]
         counts = self.first[entry + 1] - self.first[entry]
-        ids, starts, ends = self.table[:, spread(self.first[entry], counts)]
+        chosen = spread(self.first[entry], counts)
         total = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
+        if not self.spans:
+            return Tokens(self.table[0, chosen], total[words.first], None, None)
+        ids, starts, ends = self.table[:, chosen]
         characters = np.cumsum((data & 0xC0) != 0x80)
         text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         begins = np.concatenate([np.zeros(1, np.int64), characters])[offsets[:-1]]
