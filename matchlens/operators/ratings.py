@@ -1,100 +1,84 @@
-"""Team strength ratings updated match after match (Elo with rating periods).
-
-Matches are put in order (by match id) and cut into ``periods`` consecutive
-rating periods of equal size.  Within a period every match is rated from the
-ratings at the start of the period, and each team's changes are summed; the
-next period starts from the updated ratings.  This is the rating-period form
-of Elo: it keeps the sequential meaning (later matches see earlier results)
-while every period is one distributed aggregation over its matches, instead
-of a single task walking all matches one by one.
-
-Series outcome: the team with more maps won scores 1, the other 0, a level
-series 0.5 each.  Only matches with exactly two teams are rated.
+"""Team strength ratings updated period after period (Glicko).
+
+Matches are rated in the order of play, by calendar periods. Within a period every match is
+rated from the ratings at its start, with all games of a pair of teams summed first. A
+team's step shrinks with the information in its games: many matches in one period make
+the rating more certain, not more extreme, so ratings keep their range as leagues grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.teams import match_map_winners
 
 INITIAL_RATING = 1500.0
-K_FACTOR = 32.0
+INITIAL_DEVIATION = 350.0
+#: Keeps an old rating able to follow a team's form.
+LEAST_DEVIATION = 30.0
+Q = math.log(10) / 400
 
 
 def series_outcomes(normalized: DataFrame) -> DataFrame:
-    """One row per match with two teams: team_a < team_b, maps each won, and team_a's score."""
-    per_match = match_map_winners(normalized)
-    two = per_match.where(F.size("teams") == 2)
-    a, b = F.col("teams")[0], F.col("teams")[1]
-    wins_a = F.size(F.filter("winners", lambda w: w == a))
-    wins_b = F.size(F.filter("winners", lambda w: w == b))
-    score = F.when(wins_a > wins_b, 1.0).when(wins_a < wins_b, 0.0).otherwise(0.5)
-    return two.select("match_id", a.alias("team_a"), b.alias("team_b"),
-                      wins_a.alias("maps_a"), wins_b.alias("maps_b"), score.alias("score_a"))
-
-
-def order_index(df: DataFrame, order_col: str) -> DataFrame:
-    """Add ``idx``, the exact 0-based position of each row in ``order_col`` order.
-
-    The rows are range-partitioned and sorted once and materialised with a
-    reliable checkpoint, so positions inside each partition and the
-    per-partition row counts come from the same layout; the offsets are a
-    running sum over one row per partition.
+    """One row per match and pair of its teams: ``team_a`` < ``team_b`` and ``score_a``.
+
+    The team with more maps won scores 1, the other 0; a level series gives each 0.5.
+    A match with more than two recorded teams has a row for each pair.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from matchlens.session import shared_dir
-
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-    sorted_rows = df.orderBy(order_col).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("_mid", 33)
-    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the window's single partition holds only those rows.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (sorted_rows.join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn("idx", F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-            .drop("_mid", "_part", "_off"))
-
-
-def _period_update(ratings: DataFrame, games: DataFrame, k: float) -> DataFrame:
-    ra = ratings.select(F.col("team").alias("team_a"), F.col("rating").alias("r_a"))
-    rb = ratings.select(F.col("team").alias("team_b"), F.col("rating").alias("r_b"))
-    g = games.join(ra, "team_a").join(rb, "team_b")
-    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("r_b") - F.col("r_a")) / 400.0))
-    delta = F.lit(k) * (F.col("score_a") - expected)
-    changes = g.select(F.explode(F.array(
-        F.struct(F.col("team_a").alias("team"), delta.alias("d")),
-        F.struct(F.col("team_b").alias("team"), (-delta).alias("d")))).alias("c")).select("c.*")
-    summed = changes.groupBy("team").agg(F.sum("d").alias("d"), F.count(F.lit(1)).alias("n"))
-    return (ratings.join(summed, "team", "left")
-            .select("team", (F.col("rating") + F.coalesce("d", F.lit(0.0))).alias("rating"),
-                    (F.col("matches") + F.coalesce("n", F.lit(0))).alias("matches")))
-
-
-def team_strength_ratings(normalized: DataFrame, work_dir: str, periods: int = 16,
-                          k: float = K_FACTOR, initial: float = INITIAL_RATING) -> DataFrame:
-    """Final Elo rating per team after all rating periods.
-
-    ``work_dir`` receives the ordered match table (partitioned by period) and
-    each period's ratings, which cut the lineage between iterations.
+    per_match = match_map_winners(normalized)
+    pairs = (per_match.select("match_id", "teams", "winners", F.posexplode("teams").alias("at", "team_a"))
+             .select("match_id", "team_a", "winners", F.explode(F.expr("slice(teams, at + 2, size(teams))")).alias("team_b")))
+    wins = [F.expr(f"size(filter(winners, w -> w = {team}))") for team in ("team_a", "team_b")]
+    return pairs.select("match_id", "team_a", "team_b",
+                        F.when(wins[0] > wins[1], 1.0).when(wins[0] < wins[1], 0.0).otherwise(0.5).alias("score_a"))
+
+
+def _damping(deviation: Column) -> Column:
+    """How much a result counts against an opponent of uncertain strength."""
+    return 1 / F.sqrt(1 + 3 * (Q / math.pi) ** 2 * deviation * deviation)
+
+
+def update_ratings(ratings: DataFrame, games: DataFrame) -> DataFrame:
+    """Ratings after one period. ``games`` has both directions: ``team``, ``opponent``, ``n`` and ``score`` (summed)."""
+    opponents = ratings.select(F.col("team").alias("opponent"), F.col("rating").alias("_r"), F.col("deviation").alias("_d"))
+    met = games.join(opponents, "opponent").join(ratings.select("team", "rating"), "team")
+    damping = _damping(F.col("_d"))
+    expected = 1 / (1 + F.pow(F.lit(10.0), -damping * (F.col("rating") - F.col("_r")) / 400))
+    summed = met.groupBy("team").agg(
+        F.sum(damping * (F.col("score") - F.col("n") * expected)).alias("_surplus"),
+        F.sum(Q * Q * damping * damping * F.col("n") * expected * (1 - expected)).alias("_information"),
+        F.sum("n").alias("_n"))
+    certainty = 1 / (F.col("deviation") * F.col("deviation")) + F.coalesce("_information", F.lit(0.0))
+    return ratings.join(summed, "team", "left").select(
+        "team", (F.col("rating") + Q / certainty * F.coalesce("_surplus", F.lit(0.0))).alias("rating"),
+        F.greatest(F.sqrt(1 / certainty), F.lit(LEAST_DEVIATION)).alias("deviation"),
+        (F.col("matches") + F.coalesce("_n", F.lit(0))).alias("matches"))
+
+
+def team_strength_ratings(normalized: DataFrame, schedule: DataFrame, work_dir: str, period: str = "month") -> DataFrame:
+    """Rating, deviation and number of rated pairings of every team, after all periods.
+
+    ``schedule`` gives each match's ``played_at``; matches without one are rated first. ``period`` is a unit of
+    ``date_trunc``. ``work_dir`` receives the summed games and each period's ratings. The number of steps
+    follows the length of the history, not the number of matches.
     """
     spark = normalized.sparkSession
-    outcomes = series_outcomes(normalized)
-    indexed = order_index(outcomes, "match_id")
-    total = indexed.count()
-    if total == 0:
-        return spark.createDataFrame([], "team string, rating double, matches long")
-    period = F.floor(F.col("idx") * F.lit(periods) / F.lit(total)).cast("int")
-    indexed.withColumn("period", period).write.partitionBy("period").parquet(f"{work_dir}/matches")
-    games_all = spark.read.parquet(f"{work_dir}/matches")
-    teams = games_all.select(F.explode(F.array("team_a", "team_b")).alias("team")).distinct()
-    ratings = teams.select("team", F.lit(float(initial)).alias("rating"), F.lit(0).cast("long").alias("matches"))
-    for p in range(periods):
-        games = games_all.where(F.col("period") == p)
-        path = f"{work_dir}/ratings/period={p}"
-        _period_update(ratings, games, k).write.parquet(path)
+    played = series_outcomes(normalized).join(schedule.select("match_id", "played_at"), "match_id", "left")
+    sides = played.select(F.date_trunc(period, "played_at").alias("period"), F.explode(F.array(
+        F.struct(F.col("team_a").alias("team"), F.col("team_b").alias("opponent"), F.col("score_a").alias("score")),
+        F.struct(F.col("team_b").alias("team"), F.col("team_a").alias("opponent"), (1 - F.col("score_a")).alias("score")))).alias("g"))
+    (sides.groupBy("period", "g.team", "g.opponent").agg(F.count("*").alias("n"), F.sum("g.score").alias("score"))
+     .write.parquet(f"{work_dir}/games"))
+    games = spark.read.parquet(f"{work_dir}/games")
+    ratings = (normalized.where("team is not null").select("team").distinct()
+               .select("team", F.lit(INITIAL_RATING).alias("rating"), F.lit(INITIAL_DEVIATION).alias("deviation"),
+                       F.lit(0).cast("long").alias("matches")))
+    # One row per calendar period.
+    for number, row in enumerate(games.select("period").distinct().orderBy(F.asc_nulls_first("period")).collect()):
+        path = f"{work_dir}/ratings/{number:05d}"
+        update_ratings(ratings, games.where(F.col("period").eqNullSafe(F.lit(row["period"])))).write.parquet(path)
         ratings = spark.read.parquet(path)
     return ratings

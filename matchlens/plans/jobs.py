@@ -213,11 +213,8 @@ def with_won_flag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def team_map_win_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Team-by-map grid of won shares, one column per map of the map pool."""
-    flagged = outcomes.with_won_flag(_normalized(spark, base))
-    # The map pool's names fix the grid's columns.
-    pool = tables.map_pool_names(spark, base)
-    return outcomes.team_map_win_matrix(flagged, pool)
+    """Team-by-map grid of won shares, one row per team and map it has rows on."""
+    return outcomes.team_map_won_rates(_normalized(spark, base))
 
 
 def team_phase_won_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -352,7 +349,8 @@ def team_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
     from matchlens.operators import ratings
     from matchlens.session import run_dir
 
-    return ratings.team_strength_ratings(_normalized(spark, base), run_dir(spark, "team_strength_ratings"))
+    return ratings.team_strength_ratings(_normalized(spark, base), tables.read_table(spark, base, "match_schedule"),
+                                         run_dir(spark, "team_strength_ratings"))
 
 
 def map_outcome_model(spark: SparkSession, base: str) -> DataFrame:

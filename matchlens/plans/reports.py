@@ -80,15 +80,16 @@ def sql_findings_report(spark: SparkSession, base: str, out: str, cohort: str =
 
 def figure_data_report(spark: SparkSession, base: str, out: str) -> DataFrame:
     """From the raw uploads, write the data behind every chart."""
-    matches = normalize_missing(ingest_uploads(tables.upload_lines(spark, base)).drop("file_name", "line_no"))
+    parsed = normalize_missing(ingest_uploads(tables.upload_lines(spark, base)).drop("file_name", "line_no"))
+    # The uploads are parsed once; everything else reads the written table.
+    parsed.write.parquet(f"{out}/matches")
+    matches = spark.read.parquet(f"{out}/matches")
     outcomes.with_won_flag(matches).write.parquet(f"{out}/with_won_flag")
     flagged = spark.read.parquet(f"{out}/with_won_flag")
-    # The map pool's names fix the grid's columns.
-    pool = tables.map_pool_names(spark, base)
     results = {
         "map_winners": lambda: outcomes.map_winners(matches),
         "team_phase_won_rate": lambda: outcomes.team_phase_won_rate(flagged).orderBy("team", "match_phase"),
-        "team_map_win_matrix": lambda: outcomes.team_map_win_matrix(flagged, pool),
+        "team_map_win_matrix": lambda: outcomes.team_map_won_rates(matches).orderBy("team", "map"),
         "top_banned_heroes": lambda: heroes.top_banned_heroes(flagged),
         "hero_win_rate_stripped": lambda: heroes.hero_win_rate_stripped(flagged).orderBy(F.desc("win_rate")),
         "top_players_by_damage": lambda: players.top_players_by_metric(flagged, "damage"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,16 +27,38 @@ MATCH_CSV_OPTIONS = {
 ROUND_TRIP_CSV_OPTIONS = {**MATCH_CSV_OPTIONS, "nullValue": "\\N"}
 
 
-def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
+class LoadedMatches(NamedTuple):
+    """The typed rows of all complete files, and the ``file`` names of those without a complete header."""
+
+    matches: DataFrame
+    refused: DataFrame
+
+
+def read_matches_csv(spark: SparkSession, path: str, multi_line: bool = False, most_columns: int = 64) -> LoadedMatches:
     """Load match CSV files with a header into the typed match table.
 
-    Cells are read as text and cast, so booleans written 'yes' or 't' are
-    understood and a bad integer fails the cast instead of silently becoming
-    NULL.
+    Columns are found by the names in each file's header, so files may order
+    them differently and have further ones, up to ``most_columns``. A file whose
+    header lacks one of the 24 columns is refused whole. Empty cells are NULL,
+    quoted or not. Booleans written 'yes' or 't' are understood, and a bad
+    integer fails the load instead of silently becoming NULL. Cells with line
+    breaks need ``multi_line``, which makes each file a single task.
     """
-    as_text = T.StructType([T.StructField(n, T.StringType(), True) for n in MATCH_COLUMN_NAMES])
-    raw = spark.read.options(**MATCH_CSV_OPTIONS).schema(as_text).csv(path)
-    return conform_matches(raw)
+    columns = [f"_c{i}" for i in range(most_columns)]
+    options = {**MATCH_CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE", "multiLine": str(multi_line).lower()}
+    names = F.array(*map(F.lit, MATCH_COLUMN_NAMES))
+    lines = (spark.read.options(**options).schema(", ".join(f"{c} string" for c in columns)).csv(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.array(*columns).alias("cells"))
+             .withColumn("is_header", F.array_contains("cells", MATCH_COLUMN_NAMES[0])
+                         & (F.size(F.array_intersect("cells", names)) == len(MATCH_COLUMN_NAMES))))
+    lines = lines.withColumn("is_header", F.coalesce("is_header", F.lit(False)))
+    headers = lines.where("is_header").groupBy("file").agg(F.first("cells").alias("header")).select(
+        "file", *(F.array_position("header", n).alias(f"_at_{n}") for n in MATCH_COLUMN_NAMES))
+    rows = lines.where("not is_header").join(headers, "file").select(
+        *(F.get("cells", F.col(f"_at_{n}").cast("int") - 1).alias(n) for n in MATCH_COLUMN_NAMES))
+    filled = rows.select(*(F.when(F.col(n) != "", F.col(n)).alias(n) for n in MATCH_COLUMN_NAMES))
+    refused = lines.groupBy("file").agg(F.max("is_header").alias("complete")).where("not complete").select("file")
+    return LoadedMatches(conform_matches(filled), refused)
 
 
 def conform_matches(raw: DataFrame) -> DataFrame:

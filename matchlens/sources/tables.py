@@ -36,20 +36,6 @@ def map_pool(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "map_pool")
 
 
-def map_pool_names(spark: SparkSession, base: str) -> list[str]:
-    """The map pool's names in binary order, for use as output columns.
-
-    The names become columns of a pivot, so they are a schema-sized list,
-    not data: at most Spark's pivot limit (``spark.sql.pivotMaxValues``) are
-    read to the driver, and a larger pool is refused instead of collected.
-    """
-    bound = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    names = [r["map"] for r in map_pool(spark, base).select("map").orderBy("map").limit(bound + 1).collect()]
-    if len(names) > bound:
-        raise ValueError(f"the map pool has more than {bound} maps, too many to become columns")
-    return names
-
-
 def cohort_teams(spark: SparkSession, base: str, cohort: str) -> DataFrame:
     """The teams of one named cohort, one row per team."""
     from pyspark.sql import functions as F

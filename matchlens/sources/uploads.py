@@ -23,7 +23,7 @@ _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 _PLAIN = r'(?:[^,"][^,]*)?'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
 # A whole line that is a well-formed record of one or more cells.
-RECORD_PATTERN = f"^{_CELL}(?:,{_CELL})*$"
+RECORD_PATTERN = rf"\A{_CELL}(?:,{_CELL})*\z"
 # One cell with its leading comma, applied to ',' + line of a well-formed record.
 CELL_PATTERN = f",({_QUOTED}|[^,]*)"
 
@@ -31,7 +31,7 @@ CELL_PATTERN = f",({_QUOTED}|[^,]*)"
 TRUE_TOKENS = ["true", "t", "yes", "1"]
 FALSE_TOKENS = ["false", "f", "no", "0"]
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 UPLOAD_KEY = ["file_name", "line_no"]
 
 
@@ -50,18 +50,6 @@ def cell_value(raw: Column) -> Column:
             .otherwise(raw))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-line work over all cores when the scan yields fewer splits.
-
-    A large input already arrives in many splits and is left as it is; a
-    small one (a single Parquet row group is one split) is dealt round-robin.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed record to each data line (header lines are dropped).
 
@@ -69,6 +57,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     ``reason``: NULL for a line that converts, else 'cells' (not exactly 24
     well-formed cells), 'integer' (an integer cell that is not an optional
     minus sign and digits within 32 bits) or 'boolean' (an unknown has_sb).
+    In those columns an empty cell is NULL, quoted or not.
     """
     keys = ["file_name", "line_no", "line", "loaded_at"]
     width = len(MATCH_COLUMNS)
@@ -76,7 +65,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     # merges projections by copying expressions, which would repeat the
     # regular-expression work for every predicate and column reading it; a
     # generator's output is computed once per line.
-    raw = (spread(lines).where(F.col("line_no") != 1)
+    raw = (lines.where(F.col("line_no") != 1)
            .select(*keys, F.explode(F.array(record_cells(F.col("line")))).alias("_raw")))
     texts = raw.select(*keys, F.explode(F.array(F.struct(
         (F.col("_raw").isNotNull() & (F.size("_raw") == width)).alias("_shape"),
@@ -86,9 +75,9 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     ints_ok = F.lit(True)
     for c in INTEGER_COLUMNS:
         v = at[c]
-        ints_ok = ints_ok & (v.isNull() | (v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()))
+        ints_ok = ints_ok & (v.isNull() | (v == "") | (v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()))
     sb = F.lower(at["has_sb"])
-    bool_ok = sb.isNull() | sb.isin(TRUE_TOKENS + FALSE_TOKENS)
+    bool_ok = sb.isNull() | sb.isin("", *TRUE_TOKENS, *FALSE_TOKENS)
     reason = (F.when(~F.col("_t._shape"), F.lit("cells"))
               .when(~ints_ok, F.lit("integer"))
               .when(~bool_ok, F.lit("boolean")))

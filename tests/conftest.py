@@ -22,7 +22,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
+        session.sparkContext.setCheckpointDir(ckpt)
     yield session
     session.stop()
 

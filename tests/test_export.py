@@ -34,7 +34,27 @@ def test_read_matches_csv(spark):
     row2[23] = "TRUE"
     with open(os.path.join(folder, "m.csv"), "w") as fh:
         fh.write("\n".join([header, ",".join(row1), ",".join(row2)]) + "\n")
-    got = read_matches_csv(spark, folder).orderBy("switches").collect()
+    got = read_matches_csv(spark, folder).matches.orderBy("switches").collect()
     assert [r["switches"] for r in got] == ["A, B", "None"]
     assert [r["has_sb"] for r in got] == [True, True]
     assert got[0]["round"] is None and got[0]["map_duration"] == 600
+
+
+def test_csv_columns_are_found_by_name(spark):
+    from matchlens.schema import MATCH_COLUMN_NAMES
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    cells = {n: "" for n in MATCH_COLUMN_NAMES} | {"match_id": "M1", "team": " A ", "opp_team": '"B, ""b"""', "damage": "7"}
+
+    def write(name: str, columns: list[str]) -> None:
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(",".join(columns) + "\n" + ",".join(cells.get(c, "more") for c in columns) + "\n")
+
+    write("plain.csv", MATCH_COLUMN_NAMES)
+    write("reversed.csv", ["note", *reversed(MATCH_COLUMN_NAMES)])
+    write("short.csv", [n for n in MATCH_COLUMN_NAMES if n != "result"])
+    loaded = read_matches_csv(spark, folder)
+    got = loaded.matches.collect()
+    assert len(got) == 2 and got[0] == got[1]
+    assert (got[0]["team"], got[0]["opp_team"], got[0]["damage"], got[0]["result"]) == (" A ", 'B, "b"', 7, None)
+    assert [r["file"].rpartition("/")[2] for r in loaded.refused.collect()] == ["short.csv"]

@@ -51,19 +51,17 @@ def test_upload_cells_extracted_once(spark, base):
     assert text.count("regexp_extract_all") == 1
 
 
-def test_map_pool_names_are_bounded(spark, tmp_path):
-    from matchlens.sources import tables
-
-    spark.createDataFrame([(f"Map{i:02d}", "Hold") for i in range(12)], "map string, map_type string") \
-        .write.parquet(str(tmp_path / "map_pool.parquet"))
-    assert tables.map_pool_names(spark, str(tmp_path)) == [f"Map{i:02d}" for i in range(12)]
-    previous = spark.conf.get("spark.sql.pivotMaxValues")
-    spark.conf.set("spark.sql.pivotMaxValues", "10")
+def test_planning_uploads_runs_no_job(spark, base):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "build the query only")
     try:
-        with pytest.raises(ValueError):
-            tables.map_pool_names(spark, str(tmp_path))
+        jobs.upload_quarantine(spark, base)
+        # Reading a table's schema from its footer is the only job allowed.
+        stages = [s for j in tracker.getJobIdsForGroup("planning") for s in tracker.getJobInfo(j).stageIds]
+        assert all(tracker.getStageInfo(s).numTasks == 1 for s in stages if tracker.getStageInfo(s))
+        assert len(stages) <= 1
     finally:
-        spark.conf.set("spark.sql.pivotMaxValues", previous)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_column_profile_reads_the_table_once(spark, data_dir):

@@ -26,7 +26,8 @@ def test_figure_data_report(spark, data_dir):
     assert {"team_phase_won_rate", "team_map_win_matrix", "top_banned_heroes", "top_used_heroes",
             "top_players_by_damage", "top_players_by_healing", "top_players_by_elim"} <= set(summary)
     grid = spark.read.parquet(summary["team_map_win_matrix"]["path"])
-    assert len(grid.columns) == 1 + tables.map_pool(spark, base).count()
+    played = spark.read.parquet(os.path.join(out, "matches")).where("team is not null and map is not null")
+    assert grid.count() == played.select("team", "map").distinct().count()
 
 
 def test_figure_tables_equal_direct_computation(spark, data_dir):

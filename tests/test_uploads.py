@@ -65,6 +65,9 @@ ODD_LINES = [
     ",".join(line_of().split(",")[:21]),
     line_of() + ",extra",
     line_of(team='"unterminated'),
+    line_of(damage='""', map_number='""'),
+    line_of(has_sb='""'),
+    line_of(damage='"12\n"'),
 ]
 
 
@@ -89,6 +92,13 @@ def test_parser_matches_csv_module(spark):
                 assert got[c] == want[c], (ln, c, got[c], want[c])
 
 
+def test_a_carriage_return_is_part_of_the_last_cell(spark):
+    lines = [line_of(has_sb="true") + "\r", line_of(has_sb='"true"') + "\r"]
+    rows = [("f", i + 2, line, dt.datetime(2026, 3, 1)) for i, line in enumerate(lines)]
+    got = uploads.parse_upload_lines(lines_frame(spark, rows)).orderBy("line_no").collect()
+    assert [r["reason"] for r in got] == ["boolean", "cells"]
+
+
 def test_quoted_empty_is_text(spark):
     t0 = dt.datetime(2026, 3, 1)
     r = uploads.parse_upload_lines(lines_frame(spark, [("f", 2, line_of(role='""'), t0)])).collect()[0]
