@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import is_win, pieces, py_strip, sorted_join, win_share
+from matchlens.functions.expressions import is_win, map_key_present, pieces, py_strip, sorted_join, win_share
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL, WIN_SHARE_SQL, py_strip_sql
 
 
@@ -78,23 +78,31 @@ ORDER BY ban_count DESC, hero LIMIT 20
 """
 
 
+def _map_facts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per map one row ('map', ''), one ('pick', hero) per starting hero and one ('ban', hero) per banned hero.
+
+    The map's distinct cells are gathered before bans are split, so player rows meet one shuffle
+    after map-side aggregation and each ban cell is split once per map.
+    """
+    def facts(kind: str, heroes: F.Column) -> F.Column:
+        return F.transform(heroes, lambda h: F.struct(F.lit(kind).alias("kind"), h.alias("hero")))
+
+    bans = F.flatten(F.transform("bans", lambda cell: F.transform(pieces(cell, ","), lambda b: F.trim(b))))
+    return (rows.groupBy(*keys).agg(F.collect_set("starting_hero").alias("picks"), F.collect_set("hero_bans").alias("bans"))
+            .select(*keys, F.explode(F.concat(facts("map", F.array(F.lit(""))), facts("pick", F.col("picks")),
+                                              facts("ban", F.array_distinct(bans)))).alias("f"))
+            .select(*keys, "f.kind", "f.hero"))
+
+
 def hero_pick_ban_rates(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog hero, the share of maps where it started and where it was banned.
 
     Maps are distinct (match_id, map_number) pairs with neither field NULL.
-    Bans are split on single commas with spaces trimmed.  One scan emits
-    (map, kind, hero) facts; they are deduplicated and counted per hero, and
-    the total number of maps is a scalar subquery over the same scan.
+    Bans are split on single commas with spaces trimmed.  One scan gives the
+    facts of each map; they are counted per hero, and the total number of
+    maps is a scalar subquery over the same scan.
     """
-    keyed = df.where(F.col("match_id").isNotNull() & F.col("map_number").isNotNull())
-    facts = F.concat(
-        F.array(F.struct(F.lit("map").alias("kind"), F.lit("").alias("hero")),
-                F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
-        F.transform(F.coalesce(pieces("hero_bans", ","), _empty()),
-                    lambda b: F.struct(F.lit("ban").alias("kind"), F.trim(b).alias("hero"))))
-    per_map = (keyed.select("match_id", "map_number", F.explode(facts).alias("f"))
-               .select("match_id", "map_number", "f.kind", "f.hero")
-               .where(F.col("hero").isNotNull()).distinct())
+    per_map = _map_facts(df.where(map_key_present()), "match_id", "map_number")
     counts = per_map.groupBy("kind", "hero").agg(F.count(F.lit(1)).alias("n"))
     # The number of maps comes from the same deduplicated facts (one 'map'
     # fact per map).  Both uses read `counts` through conditional aggregates
@@ -140,16 +148,8 @@ def hero_phase_pick_ban_rates(df: DataFrame, catalog: DataFrame) -> DataFrame:
     with at least one pick or ban are listed.  The per-phase map counts are
     a small per-phase aggregate joined on the phase.
     """
-    keyed = df.where(F.col("match_id").isNotNull() & F.col("map_number").isNotNull()
-                     & F.col("match_phase").isNotNull())
-    facts = F.concat(
-        F.array(F.struct(F.lit("map").alias("kind"), F.lit("").alias("hero")),
-                F.struct(F.lit("pick").alias("kind"), F.col("starting_hero").alias("hero"))),
-        F.transform(F.coalesce(pieces("hero_bans", ","), _empty()),
-                    lambda b: F.struct(F.lit("ban").alias("kind"), F.trim(b).alias("hero"))))
-    per_map = (keyed.select("match_id", "map_number", "match_phase", F.explode(facts).alias("f"))
-               .select("match_id", "map_number", "match_phase", "f.kind", "f.hero")
-               .where(F.col("hero").isNotNull()).distinct())
+    per_map = _map_facts(df.where(map_key_present() & F.col("match_phase").isNotNull()),
+                         "match_id", "map_number", "match_phase")
     counts = per_map.groupBy("match_phase", "hero").agg(
         F.count_if(F.col("kind") == "map").alias("maps"),
         F.count_if(F.col("kind") == "pick").alias("picked_maps"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.functions.markers import normalize_missing
 from matchlens.schema import MATCH_COLUMN_NAMES
-from matchlens.operators import cohorts, heroes, maps, outcomes, players, quality, sketches, teams
+from matchlens.operators import cohorts, curation, heroes, maps, outcomes, players, quality, records, sketches, teams
 from matchlens.sources import tables
 from matchlens.sources import uploads as upl
 
@@ -280,6 +280,29 @@ def deduplicate_match_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MATCH_SCHEMA).parquet(out)
 
 
+def curated_match_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the match table with corrected names and labels and return it as written."""
+    from matchlens.schema import MATCH_SCHEMA
+    from matchlens.session import run_dir
+
+    out = run_dir(spark, "curated_match_table")
+    curation.curate_matches(_normalized(spark, base), tables.hero_catalog(spark, base)).write.parquet(out)
+    return spark.read.schema(MATCH_SCHEMA).parquet(out)
+
+
+def map_records(spark: SparkSession, base: str) -> DataFrame:
+    """Write one settled record per map and return the table as written."""
+    from matchlens.session import run_dir
+
+    out = run_dir(spark, "map_records")
+    records.map_records(_normalized(spark, base), tables.read_table(spark, base, "match_schedule")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def team_ban_impact(spark: SparkSession, base: str) -> DataFrame:
+    return records.team_ban_impact(_normalized(spark, base), tables.hero_catalog(spark, base))
+
+
 def export_team_phase_win_rate(spark: SparkSession, base: str) -> DataFrame:
     """Write the team and phase win rates as CSV, read them back and check they are equal.
 
@@ -354,10 +377,18 @@ def team_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def map_outcome_model(spark: SparkSession, base: str) -> DataFrame:
-    """Held-out predictions of the map outcome model."""
+    """Learn from the season's matches before October, write the predictions for later ones and their log loss."""
+    from datetime import datetime, timezone
+
     from matchlens.operators import models
+    from matchlens.session import run_dir
 
-    _, predictions = models.map_outcome_model(_matches(spark, base))
+    out = run_dir(spark, "map_outcome_model")
+    season = normalize_missing(tables.read_table(spark, base, "season2_maps"))
+    models.predict_map_outcomes(season, tables.read_table(spark, base, "match_schedule"),
+                                datetime(2026, 10, 1, tzinfo=timezone.utc)).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    models.mean_log_loss(predictions).write.parquet(f"{out}/log_loss")
     return predictions
 
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["player_maps", "scoreboard_csv", "hero_list", "map_pool", "cohort_teams"]
+TABLES = ["player_maps", "scoreboard_csv", "hero_list", "map_pool", "cohort_teams", "match_schedule"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
