@@ -2,8 +2,9 @@
 
 Documents fall into cells, such as source, language and topic. Iterative proportional
 fitting scales the cells' token counts to each respect's targets in turn until all
-agree. A cell's factor then gives its documents' chance to be sampled. All steps are
-DataFrame operations; only the cells, not the documents, go through the rounds.
+agree, within a budget of tokens and without asking more of a cell than it has. A cell's
+factor then gives its documents' chance to be sampled. All steps are DataFrame
+operations; only the cells, not the documents, go through the rounds.
 """
 
 from __future__ import annotations
@@ -30,50 +31,65 @@ def count_cells(docs: DataFrame, respects: list[str], tokens: Column) -> DataFra
     return docs.groupBy(*respects).agg(F.sum(tokens).cast("double").alias("tokens"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
-    """Adds ``weight`` to ``cells``: tokens scaled so that each respect's totals are in proportion to its targets.
+def _within_reach(cells: DataFrame, respect: str, wanted: DataFrame, budget: float) -> DataFrame:
+    """Splits ``budget`` in proportion to the targets; what a value lacks tokens for goes to the others.
+
+    Each value gets the smaller of its tokens and ``level`` times its target. From the value with the most tokens
+    for its target downwards, ``level`` is the highest that any run of values needs for what the rest leaves.
+    """
+    held = cells.groupBy(F.col(respect).alias("_of")).agg(F.sum("tokens").alias("_held"))
+    everything = Window.partitionBy(F.lit(0))
+    downwards = everything.orderBy(F.desc(F.col("_held") / F.col("target")), "value").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.lit(budget) - F.sum("_held").over(everything) + F.sum("_held").over(downwards)
+    return (wanted.where("target > 0").join(held, F.col("value").eqNullSafe(F.col("_of")))
+            .withColumn("_level", left / F.sum("target").over(downwards))
+            .select("value", F.least("_held", F.max("_level").over(everything) * F.col("target")).alias(f"_{respect}")))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], share: float) -> DataFrame:
+    """Adds ``weight`` to ``cells``: ``share`` of all tokens, with each respect's totals in proportion to its targets.
 
     ``cells`` has ``tokens`` and one column per respect; ``targets`` maps each respect to a frame of
-    ``value`` and ``target``. NULL is a value like others. Values without a target get none of the
+    ``value`` and ``target``. NULL is a value like others. No cell's weight exceeds its tokens: a value too small for
+    its target is taken whole, and the others share the rest in proportion. Values without a target get none of the
     weight; cells without tokens keep a weight of 0. If the targets contradict each other given the cells that
-    exist, the last respect's are met and the others approached in ``MOST_ROUNDS`` rounds.
+    exist, they are approached in ``MOST_ROUNDS`` rounds.
     """
     spark = cells.sparkSession
-    for respect, wanted in targets.items():
-        share = F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0)))
-        wanted = wanted.select("value", share.alias(f"_{respect}"))
-        cells = (cells.join(wanted, F.col(respect).eqNullSafe(F.col("value")), "left").drop("value")
-                 .fillna(0.0, [f"_{respect}"]))
+    budget = share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    goals = {respect: _within_reach(cells, respect, wanted, budget) for respect, wanted in targets.items()}
+    for respect, goal in goals.items():
+        cells = cells.join(goal, F.col(respect).eqNullSafe(F.col("value")), "left").drop("value").fillna(0.0, [f"_{respect}"])
     fitted = staged(spark, cells.withColumn("weight", F.col("tokens")), "mixing-cells")
+    totals = {respect: F.sum("weight").over(Window.partitionBy(respect)) for respect in targets}
+    error = F.array_max(F.array(*(F.abs(total - F.col(f"_{respect}")) for respect, total in totals.items())))
     for _ in range(MOST_ROUNDS // ROUNDS_AT_ONCE):
         for _ in range(ROUNDS_AT_ONCE):
-            for respect in targets:
-                total = F.sum("weight").over(Window.partitionBy(respect))
-                fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"_{respect}") / total).otherwise(0.0))
+            for respect, total in totals.items():
+                scaled = F.least("tokens", F.col("weight") * F.col(f"_{respect}") / total)
+                fitted = fitted.withColumn("weight", F.when(total > 0, scaled).otherwise(0.0))
         fitted = staged(spark, fitted, "mixing-cells")
-        errors = [fitted.groupBy(respect).agg(F.abs(F.sum("weight") - F.first(f"_{respect}")).alias("error"))
-                  .agg(F.max("error")).first()[0] or 0.0 for respect in list(targets)[:-1]]
-        if max(errors, default=0.0) < TOLERANCE:
+        if (fitted.select(error.alias("error")).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE * budget:
             break
     return fitted.drop(*(f"_{respect}" for respect in targets))
 
 
-def sample_to_targets(docs: DataFrame, tokens: Column, exponents: dict[str, float], seed: int = 1) -> DataFrame:
+def sample_to_targets(docs: DataFrame, tokens: Column, exponents: dict[str, float], seed: int = 1, share: float = 0.5) -> DataFrame:
     """Adds ``probability`` and ``sampled`` to ``docs`` so that the sampled tokens meet tempered targets.
 
     ``docs`` needs ``doc_id`` and the columns named in ``exponents``, which gives each respect's exponent for
-    ``tempered``; other columns pass through, but those called ``probability`` or ``sampled`` are replaced. The cell with the
-    highest factor is kept whole, and all others in proportion, so no document is repeated.
+    ``tempered``; other columns pass through, but those called ``probability`` or ``sampled`` are replaced. About ``share`` of
+    all tokens is sampled, however small single cells are. Cells too small for their targets are kept whole, and
+    no document is repeated.
     A document's chance is drawn from a hash of its doc_id: the sample is the same in
     every run, and repeated rows are kept or left together. Documents without tokens
     have their cell's probability. An empty table gives an empty result.
     """
     respects = list(exponents)
     cells = staged(docs.sparkSession, count_cells(docs, respects, tokens), "mixing-cells")
-    raked = rake(cells, {r: tempered(cells, r, e) for r, e in exponents.items()})
+    raked = rake(cells, {r: tempered(cells, r, e) for r, e in exponents.items()}, share)
     factor = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    most = raked.agg(F.max(factor)).first()[0] or 1.0
-    chances = raked.select(*(F.col(r).alias(f"_{r}") for r in respects), F.coalesce(factor / most, F.lit(1.0)).alias("_chance"))
+    chances = raked.select(*(F.col(r).alias(f"_{r}") for r in respects), F.coalesce(factor, F.lit(1.0)).alias("_chance"))
     same = reduce(Column.__and__, (F.col(r).eqNullSafe(F.col(f"_{r}")) for r in respects))
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     others = [c for c in docs.columns if c not in ("probability", "sampled")]

@@ -97,8 +97,8 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``source``, ``lang``, ``topic`` and ``n_words``, sampled to the production targets."""
-    return sample_to_targets(docs, F.col("n_words"), {"source": 0.8, "lang": 0.8, "topic": 0.9})
+    """``docs`` with ``source``, ``lang``, ``topic`` and ``n_words``: half of the words, sampled to the production targets."""
+    return sample_to_targets(docs, F.col("n_words"), {"source": 0.8, "lang": 0.8, "topic": 0.9}, share=0.5)
 
 
 def find_secrets(spark: SparkSession, base: str) -> DataFrame:
