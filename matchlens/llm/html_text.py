@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.words import text_slices
 
-#: A comment, an element whose content is not markup, a tag, or a declaration.
+#: A comment, a drawing or formula without content, an element whose content is not markup, a tag, or a declaration.
 MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)"
+    r"""|<(?:svg|math)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|select|object)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/][^>]*+>", re.DOTALL | re.IGNORECASE)
@@ -39,8 +40,9 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 CONTAINERS = frozenset("article aside blockquote body div dl fieldset figure footer form header html main nav ol section "
                        "table ul".split())
 ARTICLE = frozenset(("article", "main"))
-#: Elements and names that mark menus, footers, sidebars, notices, adverts, forms and comments.
-ASIDE = frozenset("aside button dialog footer form menu nav".split())
+#: Elements and names that mark menus, footers, sidebars, notices, adverts, forms and comments. Names and
+#: forms only raise a doubt, since what wraps the article may have them too.
+ASIDE = frozenset("aside button dialog footer menu nav".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
@@ -53,12 +55,17 @@ class Element(NamedTuple):
     path: str
     inside: bool
     aside: bool
+    #: Where the article around it begins in the page, 0 if there is none, and where each doubtful element does.
+    article: int = 0
+    doubts: tuple[int, ...] = ()
 
 
 class Block(NamedTuple):
     path: str
     inside: bool
     text: str
+    article: int
+    doubts: tuple[int, ...]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -81,13 +88,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             .mapInArrow(_extract, f"page_id {kinds['page_id']}, url string, text string"))
 
 
-def read_blocks(page: str, slot: str | None = None, opened: Counter | None = None) -> Iterator[Block]:
+def read_blocks(page: str, slot: str | None = None, opened: Counter | None = None) -> list[Block]:
     """Text blocks outside of menus and the like, with their container; ``inside`` tells if they lie in ``slot``.
 
     Without a ``slot``, ``inside`` means inside of an article or main element. ``opened`` counts the
-    page's containers by path.
+    page's containers by path. An element that only its name or a form makes look like an aside is none if it
+    wraps the page's largest article, or without articles most of its text.
     """
-    stack = [Element("", "", False, False)]
+    blocks = list(_all_blocks(page, slot, opened))
+    sizes: Counter = Counter()
+    for block in blocks:
+        sizes[block.article, block.doubts] += len(block.text)
+    parts = [part for part in sizes if part[0]] or list(sizes)
+    _, wrappers = max(parts, key=lambda part: sizes[part], default=(0, ()))
+    return [block for block in blocks if block.doubts == wrappers[:len(block.doubts)]]
+
+
+def _all_blocks(page: str, slot: str | None, opened: Counter | None) -> Iterator[Block]:
+    stack = [Element("", "", inside=False, aside=False)]
     text: list[str] = []
     at = 0
 
@@ -95,7 +113,7 @@ def read_blocks(page: str, slot: str | None = None, opened: Counter | None = Non
         words = html.unescape("".join(text)).split()
         text.clear()
         if words and not stack[-1].aside:
-            yield Block(stack[-1].path, stack[-1].inside, " ".join(words))
+            yield Block(stack[-1].path, stack[-1].inside, " ".join(words), stack[-1].article, stack[-1].doubts)
 
     for tag in MARKUP.finditer(page):
         text.append(page[at:tag.start()])
@@ -110,7 +128,7 @@ def read_blocks(page: str, slot: str | None = None, opened: Counter | None = Non
             _close(stack, name)
         elif name not in EMPTY:
             _close_siblings(stack, name)
-            stack.append(_open(stack[-1], name, tag["attributes"], slot))
+            stack.append(_open(stack[-1], name, tag["attributes"], slot, tag.end()))
             if opened is not None and name in CONTAINERS:
                 opened[stack[-1].path] += 1
     text.append(page[at:])
@@ -149,14 +167,14 @@ def _names(attributes: str) -> set[str]:
     return {part for m in ATTRIBUTE.finditer(attributes) for part in NAME_PARTS.findall((m[2] or m[3] or m[4] or "").lower())}
 
 
-def _open(parent: Element, name: str, attributes: str, slot: str | None) -> Element:
+def _open(parent: Element, name: str, attributes: str, slot: str | None, at: int) -> Element:
     names = _names(attributes) if attributes else set()
     aside = parent.aside or name in ASIDE or name == "header" and not parent.inside
-    if name not in ("html", "body", "article", "main"):
-        aside = aside or bool(names & ASIDE_NAMES)
+    doubtful = name == "form" or name not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES)
     path = f"{parent.path}/{'.'.join([name, *sorted(names)])}" if name in CONTAINERS else parent.path
     inside = parent.inside or (path == slot if slot else name in ARTICLE)
-    return Element(name, path, inside, aside)
+    return Element(name, path, inside, aside, at if name in ARTICLE else parent.article,
+                   (*parent.doubts, at) if doubtful else parent.doubts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
