@@ -80,8 +80,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     own = pages.select("page_id", "url", "html",
                        F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
     slots = (own.select("host", "html").mapInArrow(
-                _count_tokens, "host string, token string, pages long, vector long, characters long")
-             .groupBy("host", "token").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "characters")))
+                _count_tokens, "host string, token string, pages long, vector long, characters long, low long, high long")
+             .groupBy("host", "token").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "characters")),
+                                           F.min("low").alias("low"), F.max("high").alias("high"))
              .groupBy("host").applyInArrow(_article_slot, "host string, slot string"))
     kinds = {f.name: f.dataType.simpleString() for f in own.schema}
     return (own.join(slots, "host", "left").select("page_id", "url", "html", "slot")
@@ -178,28 +179,34 @@ def _open(parent: Element, name: str, attributes: str, slot: str | None, at: int
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and container token: pages, a hash of the occurrence vector, and characters of text."""
+    """Per host and container token: pages, a hash of the occurrence vector, characters of text, and its pages' extreme checksums."""
     for batch in batches:
         for part in text_slices(batch, "html"):
-            totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+            totals: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 1 << 32, 0])
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-                opened, characters = Counter(), Counter()
+                opened, characters, checksums = Counter({"": 1}), Counter(), Counter()
                 for block in read_blocks(page or "", opened=opened):
                     characters[block.path] += len(block.text)
+                    checksums[block.path] = crc32(block.text.encode(), checksums[block.path])
                 number = crc32((page or "").encode())
                 for token, times in opened.items():
                     total = totals[host, token]
                     total[0] += 1
                     total[1] += crc32(str(times).encode(), number)
                     total[2] += characters[token]
+                    total[3] = min(total[3], checksums[token])
+                    total[4] = max(total[4], checksums[token])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in totals], pa.string()), pa.array([t for _, t in totals], pa.string()),
-                 *(pa.array([t[i] for t in totals.values()], pa.int64()) for i in range(3))],
-                ["host", "token", "pages", "vector", "characters"])
+                 *(pa.array([t[i] for t in totals.values()], pa.int64()) for i in range(5))],
+                ["host", "token", "pages", "vector", "characters", "low", "high"])
 
 
 def _article_slot(tokens: pa.Table) -> pa.Table:
-    """Deduces the host's template and returns the path of the slot with the article, NULL if none stands out."""
+    """Deduces the host's template and returns the path of the slot with the article, NULL if none stands out.
+
+    Without article or main elements, it is the smallest slot that holds all text that differs between pages.
+    """
     rows = tokens.to_pylist()
     most = max(row["pages"] for row in rows)
     classes = defaultdict(list)
@@ -215,7 +222,9 @@ def _article_slot(tokens: pa.Table) -> pa.Table:
     if articles:
         slot = min(articles, key=lambda t: (-held[t], len(t)))
     else:
-        slot = max((t for t in template if t and 10 * held[t] >= 6 * held[""]), key=len, default=None)
+        texts = [r for r in rows if r["characters"]]
+        varying = [r["token"] for r in texts if r["low"] != r["high"] or r["pages"] < most] or [r["token"] for r in texts]
+        slot = max((t for t in template if t and varying and all(f"{v}/".startswith(f"{t}/") for v in varying)), key=len, default=None)
     return pa.table({"host": pa.array([rows[0]["host"]], pa.string()), "slot": pa.array([slot], pa.string())})
 
 
