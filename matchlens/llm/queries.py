@@ -12,14 +12,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.collocations import mine_collocations
 from matchlens.llm.decontamination import find_leaks
 from matchlens.llm.html_text import extract_main_text
 from matchlens.llm.language import identify_languages, learn_languages
 from matchlens.llm.mixing import count_words, document_kind, sample_to_targets
 from matchlens.llm.near_duplicates import near_duplicate_groups
+from matchlens.llm.periodic_runs import collapse_periodic_runs
 from matchlens.llm.repeated_passages import remove_repeated_passages
 from matchlens.llm.secret_scan import PATTERNS, scan_secrets
 from matchlens.llm.staging import staged
+from matchlens.llm.suffix_repeats import remove_repeated_strings
 from matchlens.llm.token_counts import section_token_counts
 from matchlens.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from matchlens.llm.top_k import top_k_by_inner_product
@@ -112,3 +115,26 @@ def find_secrets(spark: SparkSession, base: str) -> DataFrame:
     base_spans = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
     return scan_secrets(_table(spark, base, "documents")).select(
         "doc_id", *map(count, PATTERNS), F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated word blocks, the one repeated most often, and what is left without repeats."""
+    most = F.aggregate("runs", F.element_at(F.col("runs"), 1), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (collapse_periodic_runs(docs).withColumn("most", F.when(F.size("runs") > 0, most))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256")))
+
+
+def remove_earlier_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without strings of fifty bytes that an earlier document holds, as a digest."""
+    return (remove_repeated_strings(_table(spark, base, "documents"), width=50)
+            .select("doc_id", "n_bytes", "n_removed", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def mine_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return mine_collocations(_table(spark, base, "documents"), least=100, most_words=5, top=2000)

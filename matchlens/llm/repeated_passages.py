@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.staging import shuffle_partitions, split_by_keys, staged
-from matchlens.llm.words import (find_words, hash_words, mixed, rolling_hashes, runs_within, text_buffer,
-                                 text_slices)
+from matchlens.llm.packing import (KEY, PLACES, buckets_for, keyed_texts, merge_starts, pack, packed_by_document,
+                                   packed_table, planes, unpack, unplanes, with_null_ids)
+from matchlens.llm.staging import split_by_keys, staged
+from matchlens.llm.words import find_words, hash_words, rolling_hashes, runs_within, text_buffer, text_slices
 
-KEY = ["doc_id", "variant"]
-NO_ID = np.iinfo(np.int64).min
+BUCKET_BYTES = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,57 +39,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     repeatedly and get equal results. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
-                        F.hash("text").alias("variant"), "text")
-    buckets = 2 * shuffle_partitions(spark)
-    packed = "doc_ids binary, variants binary, counts binary, starts binary"
-    marks = (texts.mapInArrow(_hash_runs(width, buckets), f"bucket int, hashes binary, {packed}")
-             .groupBy("bucket").applyInArrow(_later_occurrences(buckets), f"part int, {packed}")
-             .groupBy("part").applyInArrow(_merge_starts(width),
+    texts = keyed_texts(docs)
+    buckets = buckets_for(docs, BUCKET_BYTES)
+    marks = (texts.mapInArrow(_hash_runs(width, buckets), f"bucket int, hashes binary, {PLACES}")
+             .groupBy("bucket").applyInArrow(_later_occurrences(buckets), f"part int, {PLACES}")
+             .groupBy("part").applyInArrow(merge_starts(width),
                                            "doc_id long, variant int, removed array<struct<start:int,end:int>>"))
     marks = staged(spark, marks, "repeated-passages")
     marked, clean = split_by_keys(texts, marks, KEY)
     both = marked.join(marks, KEY, "left").unionByName(
         clean.withColumn("removed", F.lit(None).cast(marks.schema["removed"].dataType)))
-    return (both.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, "
-                                  "removed array<struct<start:int,end:int>>, kept_text string")
-            .withColumn("doc_id", F.when(F.col("doc_id") != int(NO_ID), F.col("doc_id"))))
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """The values' lowest bytes, then the next bytes and so on: small numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unplanes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
-
-
-def _pack(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
-    """Run starts in order of document and start, each document named once."""
-    new = np.ones(len(ids), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
-    at = np.flatnonzero(new)
-    steps = np.diff(starts, prepend=0)
-    steps[at] = starts[at]
-    return (_planes(ids[at]), variants[at].tobytes(), _planes(np.diff(at, append=len(ids)).astype(np.uint32)),
-            _planes(steps.astype(np.uint32)))
-
-
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    counts = _unplanes(row["counts"], np.uint32)
-    sums = np.cumsum(_unplanes(row["starts"], np.uint32), dtype=np.int64)
-    at = np.cumsum(counts, dtype=np.int64) - counts
-    starts = sums - np.repeat(np.where(at > 0, sums[at - 1], 0), counts)
-    return (np.repeat(_unplanes(row["doc_ids"], np.int64), counts),
-            np.repeat(np.frombuffer(row["variants"], np.int32), counts), starts)
-
-
-def _packed_table(key: str, rows: list[tuple]) -> pa.Table:
-    names = [key, "doc_ids", "variants", "counts", "starts"]
-    return pa.table({name: pa.array([row[i] for row in rows], pa.binary() if i else pa.int32())
-                     for i, name in enumerate(names)})
+    return with_null_ids(both.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, "
+                                               "removed array<struct<start:int,end:int>>, kept_text string"))
 
 
 def _hash_runs(width: int, buckets: int) -> Callable[[Batches], Batches]:
@@ -129,13 +90,13 @@ def _slice_rows(part: pa.RecordBatch, width: int, buckets: int) -> Batches:
     leading = np.sort(by_hash[fresh])
     bucket = (hashes[leading] % np.uint64(buckets)).astype(np.int32)
     by_bucket = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-    groups = [(b, leading[by_bucket[cuts[b]:cuts[b + 1]]], True) for b in range(buckets) if cuts[b] < cuts[b + 1]]
+    cuts = np.append(np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1)), len(bucket)).tolist()
+    groups = [(int(bucket[by_bucket[a]]), leading[by_bucket[a:b]], True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     if not fresh.all():
         groups.append((int(ids[0]) % buckets, np.sort(by_hash[~fresh]), False))
-    packed = [(b, *_pack(ids[texts[own]], variants[texts[own]], starts[own])) for b, own, _ in groups]
-    table = _packed_table("bucket", packed).add_column(
-        1, "hashes", pa.array([_planes(hashes[own]) if hashed else None for _, own, hashed in groups], pa.binary()))
+    packed = [(b, *pack(ids[texts[own]], variants[texts[own]], starts[own])) for b, own, _ in groups]
+    table = packed_table("bucket", packed).add_column(
+        1, "hashes", pa.array([planes(hashes[own]) if hashed else None for _, own, hashed in groups], pa.binary()))
     yield from table.to_batches()
 
 
@@ -151,18 +112,12 @@ def _later_occurrences(parts: int) -> Callable[[pa.Table], pa.Table]:
         for batch in table.to_batches():
             for row in batch.to_pylist():
                 if row["hashes"] is None:
-                    found.append(_unpack(row))
+                    found.append(unpack(row))
                 else:
-                    hashed.append((*_unpack(row), _unplanes(row["hashes"], np.uint64)))
+                    hashed.append((*unpack(row), unplanes(row["hashes"], np.uint64)))
         if hashed:
             found.append(_repeats(*(np.concatenate(x) for x in zip(*hashed, strict=True))))
-        ids, variants, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-        part = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
-        order = np.lexsort((starts, variants, ids, part))
-        ids, variants, starts, part = ids[order], variants[order], starts[order], part[order]
-        cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
-        return _packed_table("part", [(p, *_pack(ids[a:b], variants[a:b], starts[a:b]))
-                                      for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b])
+        return packed_by_document(found, parts)
 
     return find
 
@@ -184,29 +139,6 @@ def _repeats(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray,
     return ids[later], variants[later], starts[later]
 
 
-def _merge_starts(width: int) -> Callable[[pa.Table], pa.Table]:
-    """Joins each document's repeated runs into maximal intervals."""
-
-    def merge(table: pa.Table) -> pa.Table:
-        ids, variants, starts = (np.concatenate(x) for x in zip(*map(_unpack, table.to_pylist()), strict=True))
-        order = np.lexsort((starts, variants, ids))
-        ids, variants, starts = ids[order], variants[order], starts[order]
-        other = np.ones(len(ids), bool)
-        other[1:] = (ids[1:] != ids[:-1]) | (variants[1:] != variants[:-1])
-        apart = other.copy()
-        apart[1:] |= np.diff(starts) > width
-        opens = np.flatnonzero(apart)
-        ends = starts[np.append(opens[1:], len(starts)) - 1] + width
-        spans = pa.StructArray.from_arrays([pa.array(starts[opens].astype(np.int32)), pa.array(ends.astype(np.int32))],
-                                           ["start", "end"])
-        at = np.flatnonzero(other)
-        offsets = np.append(np.searchsorted(opens, at), len(opens)).astype(np.int32)
-        return pa.table({"doc_id": ids[at], "variant": variants[at],
-                         "removed": pa.ListArray.from_arrays(pa.array(offsets), spans)})
-
-    return merge
-
-
 def _cut(batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch):
