@@ -32,6 +32,10 @@ NORMALIZED_MATCHES_SQL = "SELECT " + ", ".join(
     for c in MATCH_COLUMN_NAMES
 ) + " FROM player_maps"
 
+NORMALIZED_SEASON2_SQL = NORMALIZED_MATCHES_SQL.replace("player_maps", "season2_maps")
+NORMALIZED_BOTH_SEASONS_SQL = f"{NORMALIZED_MATCHES_SQL} UNION ALL {NORMALIZED_SEASON2_SQL}"
+
+
 # Python's str.strip() characters, as a regular-expression class for DuckDB.
 def py_strip_sql(expr: str) -> str:
     from matchlens.functions.expressions import PY_WHITESPACE

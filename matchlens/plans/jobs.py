@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.functions.markers import normalize_missing
 from matchlens.schema import MATCH_COLUMN_NAMES
-from matchlens.operators import cohorts, curation, heroes, maps, outcomes, players, quality, records, sketches, teams
+from matchlens.operators import (cohorts, curation, drafts, heroes, histories, maps, outcomes, players, quality, records,
+                                 seasons, sketches, strength, teams)
 from matchlens.sources import tables
 from matchlens.sources import uploads as upl
 
@@ -280,6 +281,25 @@ def deduplicate_match_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MATCH_SCHEMA).parquet(out)
 
 
+def load_match_csv(spark: SparkSession, files: str) -> DataFrame:
+    """Load match CSV ``files`` (a path or pattern), write the typed match table and return it as written.
+
+    Files without all match columns and rows cut short are printed and left out.
+    """
+    from matchlens.schema import MATCH_SCHEMA
+    from matchlens.session import run_dir
+    from matchlens.sources.files import read_matches_csv
+
+    out = run_dir(spark, "load_match_csv")
+    loaded = read_matches_csv(spark, files, multi_line=True)
+    normalize_missing(loaded.matches).write.parquet(f"{out}/matches")
+    for row in loaded.refused.toLocalIterator():
+        print(f"refused, a column is missing: {row['file']}")
+    for row in loaded.incomplete.toLocalIterator():
+        print(f"left out, a row has too few or too many cells: {row['file']}: {row['row']}")
+    return spark.read.schema(MATCH_SCHEMA).parquet(f"{out}/matches")
+
+
 def curated_match_table(spark: SparkSession, base: str) -> DataFrame:
     """Write the match table with corrected names and labels and return it as written."""
     from matchlens.schema import MATCH_SCHEMA
@@ -377,7 +397,7 @@ def team_strength_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def map_outcome_model(spark: SparkSession, base: str) -> DataFrame:
-    """Learn from the season's matches before October, write the predictions for later ones and their log loss."""
+    """Learn from the season's matches before October, write the predictions for later ones and print their log loss."""
     from datetime import datetime, timezone
 
     from matchlens.operators import models
@@ -388,10 +408,66 @@ def map_outcome_model(spark: SparkSession, base: str) -> DataFrame:
     models.predict_map_outcomes(season, tables.read_table(spark, base, "match_schedule"),
                                 datetime(2026, 10, 1, tzinfo=timezone.utc)).write.parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
-    models.mean_log_loss(predictions).write.parquet(f"{out}/log_loss")
+    judged = models.mean_log_loss(predictions).first()
+    print(f"predictions judged: {judged['judged']}, mean log loss: {judged['log_loss']}")
     return predictions
 
 
+def _second_season(spark: SparkSession, base: str) -> DataFrame:
+    return normalize_missing(tables.read_table(spark, base, "season2_maps"))
+
+
+def _schedule(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_table(spark, base, "match_schedule")
+
+
+def match_previews(spark: SparkSession, base: str) -> DataFrame:
+    both = _normalized(spark, base).unionByName(_second_season(spark, base))
+    return histories.match_previews(both, _schedule(spark, base))
+
+
+def player_game_log(spark: SparkSession, base: str) -> DataFrame:
+    """Write the career logs of all players over both seasons and return them as written."""
+    from matchlens.session import run_dir
+
+    out = run_dir(spark, "player_game_log")
+    both = _normalized(spark, base).unionByName(_second_season(spark, base))
+    histories.player_game_log(both, _schedule(spark, base)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def season_shift_report(spark: SparkSession, base: str) -> DataFrame:
+    return seasons.season_shift_report(_normalized(spark, base), _second_season(spark, base), tables.hero_catalog(spark, base))
+
+
+def draft_rules(spark: SparkSession, base: str) -> DataFrame:
+    return drafts.draft_rules(_normalized(spark, base), tables.hero_catalog(spark, base))
+
+
+def hero_switch_paths(spark: SparkSession, base: str) -> DataFrame:
+    return drafts.hero_switch_paths(_normalized(spark, base), tables.hero_catalog(spark, base))
+
+
+def player_adjusted_impact(spark: SparkSession, base: str) -> DataFrame:
+    return strength.player_adjusted_impact(_second_season(spark, base))
+
+
+def match_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast the season's matches from October on, write the forecasts and print their mean log loss."""
+    from datetime import datetime, timezone
+
+    from matchlens.operators import models
+    from matchlens.session import run_dir
+
+    out = run_dir(spark, "match_forecasts_written")
+    strength.match_forecasts(_second_season(spark, base), _schedule(spark, base),
+                             datetime(2026, 10, 1, tzinfo=timezone.utc)).write.parquet(out)
+    forecasts = spark.read.parquet(out)
+    quality_row = models.mean_log_loss(forecasts.withColumnRenamed("team_a_won", "won")).first()
+    print(f"forecasts judged: {quality_row['judged']}, mean log loss: {quality_row['log_loss']}")
+    return forecasts
+
+
 def player_style_clusters(spark: SparkSession, base: str) -> DataFrame:
     from matchlens.operators import models
 

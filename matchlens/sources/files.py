@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,37 +30,53 @@ ROUND_TRIP_CSV_OPTIONS = {**MATCH_CSV_OPTIONS, "nullValue": "\\N"}
 
 
 class LoadedMatches(NamedTuple):
-    """The typed rows of all complete files, and the ``file`` names of those without a complete header."""
+    """What a load of match CSV files gives.
+
+    ``matches`` holds the typed rows, ``refused`` the ``file`` names of files whose header lacks a match
+    column, and ``incomplete`` the ``file`` and text (``row``) of rows without a cell for every column.
+    """
 
     matches: DataFrame
     refused: DataFrame
+    incomplete: DataFrame
 
 
-def read_matches_csv(spark: SparkSession, path: str, multi_line: bool = False, most_columns: int = 64) -> LoadedMatches:
+def read_matches_csv(spark: SparkSession, path: str, multi_line: bool = False) -> LoadedMatches:
     """Load match CSV files with a header into the typed match table.
 
     Columns are found by the names in each file's header, so files may order
-    them differently and have further ones, up to ``most_columns``. A file whose
-    header lacks one of the 24 columns is refused whole. Empty cells are NULL,
-    quoted or not. Booleans written 'yes' or 't' are understood, and a bad
-    integer fails the load instead of silently becoming NULL. Cells with line
-    breaks need ``multi_line``, which makes each file a single task.
+    them differently and have any number of further ones. A file whose header
+    lacks one of the 24 columns is refused whole. Rows with fewer or more cells
+    than their header are set aside, not padded. Empty cells are NULL, quoted
+    or not. Booleans written 'yes' or 't' are understood, and a bad integer
+    fails the load instead of silently becoming NULL. Cells with line breaks
+    need ``multi_line``, which makes each file a single task.
+
+    Files with the same header are read together, with the schema it gives.
     """
-    columns = [f"_c{i}" for i in range(most_columns)]
-    options = {**MATCH_CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE", "multiLine": str(multi_line).lower()}
-    names = F.array(*map(F.lit, MATCH_COLUMN_NAMES))
-    lines = (spark.read.options(**options).schema(", ".join(f"{c} string" for c in columns)).csv(path)
-             .select(F.col("_metadata.file_path").alias("file"), F.array(*columns).alias("cells"))
-             .withColumn("is_header", F.array_contains("cells", MATCH_COLUMN_NAMES[0])
-                         & (F.size(F.array_intersect("cells", names)) == len(MATCH_COLUMN_NAMES))))
-    lines = lines.withColumn("is_header", F.coalesce("is_header", F.lit(False)))
-    headers = lines.where("is_header").groupBy("file").agg(F.first("cells").alias("header")).select(
-        "file", *(F.array_position("header", n).alias(f"_at_{n}") for n in MATCH_COLUMN_NAMES))
-    rows = lines.where("not is_header").join(headers, "file").select(
-        *(F.get("cells", F.col(f"_at_{n}").cast("int") - 1).alias(n) for n in MATCH_COLUMN_NAMES))
-    filled = rows.select(*(F.when(F.col(n) != "", F.col(n)).alias(n) for n in MATCH_COLUMN_NAMES))
-    refused = lines.groupBy("file").agg(F.max("is_header").alias("complete")).where("not complete").select("file")
-    return LoadedMatches(conform_matches(filled), refused)
+    file = F.col("_metadata.file_path").alias("file")
+    headers = (spark.read.text(path).where("_metadata.file_block_start = 0").select(file, "value")
+               .groupBy("file").agg(F.first("value").alias("header")))
+    matches = spark.createDataFrame([], ", ".join(f"{name} string" for name in MATCH_COLUMN_NAMES))
+    incomplete = spark.createDataFrame([], "file string, row string")
+    refused = []
+    for header, files in headers.groupBy("header").agg(F.collect_list("file")).collect():
+        names = next(csv.reader([header]), [])
+        if not set(MATCH_COLUMN_NAMES) <= set(names):
+            refused += [(name,) for name in files]
+            continue
+        cells = [f"cell_{i}" for i in range(len(names))]
+        options = {**MATCH_CSV_OPTIONS, "mode": "PERMISSIVE", "multiLine": str(multi_line).lower(),
+                   "columnNameOfCorruptRecord": "row", "columnPruning": "false"}
+        rows = (spark.read.options(**options).schema(", ".join(f"{name} string" for name in [*cells, "row"]))
+                .csv([unquote(name) for name in files]))
+        found = {name: F.col(cells[names.index(name)]) for name in MATCH_COLUMN_NAMES}
+        matches = matches.unionByName(rows.where("row is null").select(
+            *(F.when(cell != "", cell).alias(name) for name, cell in found.items())))
+        # A row is never shorter than its cell; Spark only gives the text of bad rows to queries that also read a cell.
+        is_bad = F.length("row") >= F.coalesce(F.length(cells[0]), F.lit(0))
+        incomplete = incomplete.unionByName(rows.where(is_bad).select(file, "row"))
+    return LoadedMatches(conform_matches(matches), spark.createDataFrame(refused, "file string"), incomplete)
 
 
 def conform_matches(raw: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ["player_maps", "scoreboard_csv", "hero_list", "map_pool", "cohort_teams", "match_schedule"]
+TABLES = ["player_maps", "scoreboard_csv", "hero_list", "map_pool", "cohort_teams", "match_schedule", "season2_maps"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
@@ -25,6 +26,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp) and v.tzinfo:
+        v = v.tz_convert(None)
     try:
         if pd.isna(v):
             return None

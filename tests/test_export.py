@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
+from urllib.parse import unquote
 
 from matchlens.operators import teams
+from matchlens.schema import MATCH_COLUMN_NAMES
 from matchlens.sources.files import export_result, read_matches_csv
 from tests.builders import matches
 
@@ -24,8 +27,6 @@ def test_round_trip_keeps_awkward_names(spark):
 
 def test_read_matches_csv(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
-    from matchlens.schema import MATCH_COLUMN_NAMES
-
     header = ",".join(MATCH_COLUMN_NAMES)
     row1 = ["M1", "T0", "T1", "Regular Season", "Map", "Hold", "", "600", "P1", "DPS", "A", "None",
             "1", "", "Win", "1", "R", "1", "2", "3", "4", "5", "6", "yes"]
@@ -41,8 +42,6 @@ def test_read_matches_csv(spark):
 
 
 def test_csv_columns_are_found_by_name(spark):
-    from matchlens.schema import MATCH_COLUMN_NAMES
-
     folder = tempfile.mkdtemp(prefix="csv-")
     cells = {n: "" for n in MATCH_COLUMN_NAMES} | {"match_id": "M1", "team": " A ", "opp_team": '"B, ""b"""', "damage": "7"}
 
@@ -58,3 +57,36 @@ def test_csv_columns_are_found_by_name(spark):
     assert len(got) == 2 and got[0] == got[1]
     assert (got[0]["team"], got[0]["opp_team"], got[0]["damage"], got[0]["result"]) == (" A ", 'B, "b"', 7, None)
     assert [r["file"].rpartition("/")[2] for r in loaded.refused.collect()] == ["short.csv"]
+
+
+def test_wide_files_and_rows_cut_short(spark):
+    """A complete file may have any number of further columns; rows without all cells are reported, not padded."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    values = {"match_id": "M1", "team": "A, B", "result": "Win", "damage": "7", "has_sb": "yes"}
+    names = [*(f"more_{i}" for i in range(80)), *MATCH_COLUMN_NAMES, "last, one"]
+    with open(os.path.join(folder, "wide file.csv"), "w") as fh:
+        out = csv.writer(fh)
+        out.writerow(names)
+        out.writerow([values.get(n, "") for n in names])
+        fh.write("cut,short\n")
+    with open(os.path.join(folder, "narrow.csv"), "w") as fh:
+        out = csv.writer(fh)
+        out.writerow(MATCH_COLUMN_NAMES)
+        out.writerow([values.get(n, "") for n in MATCH_COLUMN_NAMES])
+        out.writerow([values.get(n, "") for n in MATCH_COLUMN_NAMES[:-2]])
+    for multi_line in (False, True):
+        loaded = read_matches_csv(spark, folder, multi_line=multi_line)
+        rows = loaded.matches.collect()
+        assert [(r["match_id"], r["team"], r["damage"], r["has_sb"], r["map"]) for r in rows] == [("M1", "A, B", 7, True, None)] * 2
+        assert loaded.refused.count() == 0
+        cut = {unquote(r["file"]).rpartition("/")[2]: r["row"].strip() for r in loaded.incomplete.collect()}
+        assert cut["wide file.csv"] == "cut,short" and cut["narrow.csv"].startswith("M1,")
+        assert loaded.matches.where("damage > 0").select("team").count() == 2
+
+
+def test_folder_without_complete_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "other.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n")
+    loaded = read_matches_csv(spark, folder)
+    assert (loaded.matches.count(), loaded.refused.count(), loaded.incomplete.count()) == (0, 1, 0)

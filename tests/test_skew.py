@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import cohorts, heroes, outcomes, teams
 from matchlens.functions.markers import normalize_missing
-from tests.compare import assert_same
+from tests.compare import TABLES, assert_same
 from tests.test_plans import plan_text
 
 
@@ -26,7 +26,7 @@ def skewed_base(spark, data_dir):
     skewed = df.unionByName(extra)
     out = tempfile.mkdtemp(prefix="skewed-")
     skewed.write.parquet(os.path.join(out, "player_maps.parquet"))
-    for t in ("hero_list", "map_pool", "cohort_teams", "scoreboard_csv"):
+    for t in [name for name in TABLES if name != "player_maps"]:
         spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(out, f"{t}.parquet"))
     return out
 
@@ -60,7 +60,7 @@ def keyless_base(spark, data_dir):
     extra = df.limit(df.count() // 2).withColumn("match_id", F.lit(None).cast("string"))
     out = tempfile.mkdtemp(prefix="keyless-")
     df.unionByName(extra).write.parquet(os.path.join(out, "player_maps.parquet"))
-    for t in ("hero_list", "map_pool", "cohort_teams", "scoreboard_csv"):
+    for t in [name for name in TABLES if name != "player_maps"]:
         spark.read.parquet(os.path.join(src, f"{t}.parquet")).write.parquet(os.path.join(out, f"{t}.parquet"))
     return out
 
