@@ -1,14 +1,15 @@
 """Exact top-k search by inner product, reading sorted lists without random access.
 
-For every component there is a list of the vectors in order of that component. A query reads
-all lists from the end that suits its sign, deeper and deeper. What it has read gives each
-vector a lower and an upper bound of its score. Reading stops when all but a few vectors
-have an upper bound below the k-th best lower bound; the few are then scored in full.
+For every component there is a list of the vectors in order of that component. All lists are read
+from both ends, deeper and deeper, by all queries of a group together. What has been read,
+and the values where reading stands, give each vector a lower and an upper bound of its score
+for every query, by a few matrix products. A query stops reading when all but a few vectors have an
+upper bound below its k-th best lower bound; the few are then scored in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VECTORS_AT_ONCE = 8192
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 8192
+QUERIES_A_PRODUCT = 256
+#: How far lists are read from each end, as shares of their length; at a half they are read in full.
+DEPTHS = (1 / 8, 1 / 4, 3 / 8, 1 / 2)
 
 
 def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -61,51 +65,59 @@ def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         out: list[list] = [[], [], [], []]
         if len(vectors) and len(queries):
             ids, values = vectors.column("vec_id").to_numpy(), _matrix(vectors)
-            lists = np.argsort(values, axis=0, kind="stable").T
-            ordered = np.take_along_axis(values.T, lists, axis=1)
-            for query_id, variant, query in zip(queries.column("vec_id").to_pylist(), queries.column("variant").to_pylist(),
-                                                _matrix(queries), strict=True):
-                rows = _candidates(lists, ordered, query, ids == query_id, k)
-                rows = rows[ids[rows] != query_id]
-                scores = values[rows] @ query
-                best = np.lexsort((ids[rows], -scores))[:k]
-                for column, part in zip(out, ([query_id] * len(best), [variant] * len(best), ids[rows[best]], scores[best]), strict=True):
-                    column.extend(part)
-        return pa.table({name: pa.array(column, pa.int64())
+            lists = SortedLists(values)
+            query_ids, variants, asked = queries.column("vec_id").to_numpy(), queries.column("variant").to_numpy(), _matrix(queries)
+            for begin in range(0, len(queries), QUERIES_A_PRODUCT):
+                part = slice(begin, begin + QUERIES_A_PRODUCT)
+                own = ids[:, None] == query_ids[part]
+                for at, rows in lists.candidates(asked[part], own, k):
+                    at += begin
+                    rows = rows[ids[rows] != query_ids[at]]
+                    scores = values[rows] @ asked[at]
+                    best = np.lexsort((ids[rows], -scores))[:k]
+                    for column, found in zip(out, (np.full(len(best), query_ids[at]), np.full(len(best), variants[at]),
+                                                   ids[rows[best]], scores[best]), strict=True):
+                        column.append(found)
+        return pa.table({name: np.concatenate(column) if column else pa.array([], pa.int64())
                          for name, column in zip(("query_id", "variant", "vec_id", "score"), out, strict=True)})
 
     return search
 
 
-def _candidates(lists: np.ndarray, ordered: np.ndarray, query: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """The vectors that may be among the ``k`` best once outsiders cannot qualify any more.
-
-    Row ``i`` of ``lists`` holds the vectors in ascending order of component ``i``, and ``ordered``
-    that component's values.
-    """
-    n = lists.shape[1]
-    used = np.flatnonzero(query)
-    if not len(used) or n <= 4 * k:
-        return np.arange(n)
-    weights = query[used].astype(float)
-    upwards = weights < 0
-    worst = weights * np.where(upwards, ordered[used, -1], ordered[used, 0])
-    known, seen = np.zeros(n), np.zeros((n, len(used)), np.float32)
-    begin, depth = 0, max(n // 16, 1)
-    while True:
-        places = np.arange(begin, min(depth, n))
-        at = np.where(upwards[:, None], places, n - 1 - places)
-        read = np.take_along_axis(lists[used], at, axis=1)
-        gained = weights[:, None] * np.take_along_axis(ordered[used], at, axis=1)
-        known += np.bincount(read.ravel(), gained.ravel(), minlength=n)
-        seen[read.ravel(), np.repeat(np.arange(len(used)), len(places))] = 1
-        frontier = gained[:, -1]
-        upper = known + frontier.sum() - seen @ frontier
-        lower = known + worst.sum() - seen @ worst
-        lower[own] = -np.inf
-        bar = np.partition(lower, n - k)[n - k]
-        slack = 1e-9 * np.abs(upper).max()
-        left = np.flatnonzero(upper >= bar - slack)
-        if len(left) <= max(4 * k, n // 32) or depth >= n:
-            return left
-        begin, depth = depth, min(2 * depth, n)
+class SortedLists:
+    """Vectors (rows of ``values``) with, for each component, their order by it."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values.astype(float)
+        lists = np.argsort(values, axis=0, kind="stable")
+        self.ordered = np.take_along_axis(self.values, lists, axis=0)
+        self.places = np.empty_like(lists)
+        np.put_along_axis(self.places, lists, np.arange(len(values))[:, None], axis=0)
+
+    def candidates(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, the vectors that may be among its ``k`` best once outsiders can't qualify any more.
+
+        ``own`` marks vectors that a query must not find.
+        """
+        n = len(self.values)
+        if n <= 4 * k:
+            yield from ((at, np.arange(n)) for at in range(len(queries)))
+            return
+        open_, weights, known = np.arange(len(queries)), queries.astype(float), np.zeros((n, len(queries)))
+        unread = np.ones(self.values.shape, bool)
+        for share in DEPTHS:
+            depth = -int(-n * share // 1)
+            left = (self.places >= depth) & (self.places < n - depth)
+            known += np.where(unread & ~left, self.values, 0) @ weights.T
+            unread = left
+            ends = weights * self.ordered[depth - 1], weights * self.ordered[n - depth]
+            upper = known + left @ np.maximum(*ends).T
+            lower = np.where(own[:, open_], -np.inf, known + left @ np.minimum(*ends).T)
+            bar = np.partition(lower, n - k, axis=0)[n - k]
+            # Floating-point sums may be off by far less than this.
+            may_qualify = upper >= bar - 1e-9 * np.abs(upper).max(axis=0)
+            stops = (may_qualify.sum(axis=0) <= max(4 * k, n // 32)) | (share == DEPTHS[-1])
+            yield from ((int(open_[at]), np.flatnonzero(may_qualify[:, at])) for at in np.flatnonzero(stops))
+            open_, weights, known = open_[~stops], weights[~stops], known[:, ~stops]
+            if not len(open_):
+                return
