@@ -2,9 +2,10 @@
 
 Every container of a page is a token, named by its path. Its occurrence vector tells how
 often it occurs on each of the host's pages. Tokens with equal vectors form an equivalence
-class. Classes that occur on most pages, and whose tokens nest in one another, are the
-host's template. What lies between template tokens are slots. The slot that holds the
-article is cut out of each page, without the menus, notices and the like inside it.
+class. The class of the page itself, and other classes of several tokens on most pages that nest in
+it, are the host's template. What lies between template tokens are slots. The slot that holds
+the article is cut out of each page. Comments, notices and adverts inside it differ from page
+to page as articles do, so they are told by their elements and class names, whatever their length.
 """
 
 from __future__ import annotations
@@ -40,13 +41,17 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 CONTAINERS = frozenset("article aside blockquote body div dl fieldset figure footer form header html main nav ol section "
                        "table ul".split())
 ARTICLE = frozenset(("article", "main"))
-#: Elements and names that mark menus, footers, sidebars, notices, adverts, forms and comments. Names and
-#: forms only raise a doubt, since what wraps the article may have them too.
+#: Elements and class names that mark menus, footers, sidebars, notices, adverts, forms and comments. Names count as
+#: a whole. They and forms only raise a doubt, since what wraps the article may have them too.
 ASIDE = frozenset("aside button dialog footer menu nav".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads ad-container advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "comment-form comment-list comment-section comments-area comments-section consent cookie cookies cookie-banner "
+    "cookie-consent cookie-notice disqus disqus_thread footer menu modal nav navbar navigation newsletter newsletter-signup "
+    "notice pagination popup promo related related-articles related-posts replies respond share share-buttons sharing sidebar "
+    "signup site-footer site-header site-nav social social-links social-share sponsor sponsored subscribe toolbar widget "
+    "widget-area".split())
+NUMBER = re.compile(r"[-_]?\d+$")
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -55,16 +60,17 @@ class Element(NamedTuple):
     path: str
     inside: bool
     aside: bool
-    #: Where the article around it begins in the page, 0 if there is none, and where each doubtful element does.
-    article: int = 0
+    #: Where each doubtful element around it begins in the page, and whether any is doubtful by its name.
     doubts: tuple[int, ...] = ()
+    named: bool = False
+    #: The doubtful elements around the innermost article that holds it.
+    article: tuple[int, ...] | None = None
 
 
 class Block(NamedTuple):
     path: str
     inside: bool
     text: str
-    article: int
     doubts: tuple[int, ...]
 
 
@@ -94,18 +100,17 @@ def read_blocks(page: str, slot: str | None = None, opened: Counter | None = Non
 
     Without a ``slot``, ``inside`` means inside of an article or main element. ``opened`` counts the
     page's containers by path. An element that only its name or a form makes look like an aside is none if it
-    wraps the page's largest article, or without articles most of its text.
+    holds the page's article: the article or main element with the main heading, or else the first one, at best outside
+    of such elements. Without one, it is none if it holds the main heading; without that, if it is a form with a paragraph.
     """
-    blocks = list(_all_blocks(page, slot, opened))
-    sizes: Counter = Counter()
-    for block in blocks:
-        sizes[block.article, block.doubts] += len(block.text)
-    parts = [part for part in sizes if part[0]] or list(sizes)
-    _, wrappers = max(parts, key=lambda part: sizes[part], default=(0, ()))
+    marks: dict[str, tuple[int, ...]] = {}
+    blocks = list(_all_blocks(page, slot, opened, marks))
+    wrappers = next((marks[kind] for kind in ("titled article", "article", "doubtful article", "heading", "paragraph") if kind in marks), ())
     return [block for block in blocks if block.doubts == wrappers[:len(block.doubts)]]
 
 
-def _all_blocks(page: str, slot: str | None, opened: Counter | None) -> Iterator[Block]:
+def _all_blocks(page: str, slot: str | None, opened: Counter | None, marks: dict[str, tuple[int, ...]]) -> Iterator[Block]:
+    """All blocks of text outside of asides; ``marks`` takes the doubts around the first article, heading and paragraph."""
     stack = [Element("", "", inside=False, aside=False)]
     text: list[str] = []
     at = 0
@@ -114,7 +119,7 @@ def _all_blocks(page: str, slot: str | None, opened: Counter | None) -> Iterator
         words = html.unescape("".join(text)).split()
         text.clear()
         if words and not stack[-1].aside:
-            yield Block(stack[-1].path, stack[-1].inside, " ".join(words), stack[-1].article, stack[-1].doubts)
+            yield Block(stack[-1].path, stack[-1].inside, " ".join(words), stack[-1].doubts)
 
     for tag in MARKUP.finditer(page):
         text.append(page[at:tag.start()])
@@ -132,16 +137,28 @@ def _all_blocks(page: str, slot: str | None, opened: Counter | None) -> Iterator
             stack.append(_open(stack[-1], name, tag["attributes"], slot, tag.end()))
             if opened is not None and name in CONTAINERS:
                 opened[stack[-1].path] += 1
+            if not stack[-1].aside:
+                _mark(stack[-1], marks)
     text.append(page[at:])
     yield from block()
 
 
+def _mark(element: Element, marks: dict[str, tuple[int, ...]]) -> None:
+    if element.name in ARTICLE:
+        marks.setdefault("doubtful article" if element.named else "article", element.doubts)
+    elif element.name == "h1":
+        kind, doubts = ("heading", element.doubts) if element.article is None else ("titled article", element.article)
+        marks.setdefault(kind, doubts)
+    elif element.name == "p" and not element.named:
+        marks.setdefault("paragraph", element.doubts)
+
+
 def _marks_aside(parent: Element, tag: re.Match) -> bool:
     """Whether an inline tag opens or closes something like an advert within a text."""
     name = tag["name"].lower()
     if tag["close"]:
         return parent.name == name
-    return name not in EMPTY and bool(_names(tag["attributes"]) & ASIDE_NAMES)
+    return name not in EMPTY and _named_aside(tag["attributes"])
 
 
 def _close(stack: list[Element], name: str) -> None:
@@ -168,14 +185,20 @@ def _names(attributes: str) -> set[str]:
     return {part for m in ATTRIBUTE.finditer(attributes) for part in NAME_PARTS.findall((m[2] or m[3] or m[4] or "").lower())}
 
 
+def _named_aside(attributes: str) -> bool:
+    """Whether a whole class name, id or role, but for a number at its end, is that of an aside."""
+    return any(NUMBER.sub("", name) in ASIDE_NAMES
+               for m in ATTRIBUTE.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split())
+
+
 def _open(parent: Element, name: str, attributes: str, slot: str | None, at: int) -> Element:
     names = _names(attributes) if attributes else set()
     aside = parent.aside or name in ASIDE or name == "header" and not parent.inside
-    doubtful = name == "form" or name not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES)
+    named = bool(names) and name not in ("html", "body", "main") and _named_aside(attributes)
     path = f"{parent.path}/{'.'.join([name, *sorted(names)])}" if name in CONTAINERS else parent.path
     inside = parent.inside or (path == slot if slot else name in ARTICLE)
-    return Element(name, path, inside, aside, at if name in ARTICLE else parent.article,
-                   (*parent.doubts, at) if doubtful else parent.doubts)
+    doubts = (*parent.doubts, at) if named or name == "form" else parent.doubts
+    return Element(name, path, inside, aside, doubts, parent.named or named, doubts if name in ARTICLE else parent.article)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,25 +228,26 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _article_slot(tokens: pa.Table) -> pa.Table:
     """Deduces the host's template and returns the path of the slot with the article, NULL if none stands out.
 
-    Without article or main elements, it is the smallest slot that holds all text that differs between pages.
+    It is the outermost article or main element of the template. Without one, it is the smallest slot that
+    holds all text that differs between pages. A host with a single page has no template.
     """
     rows = tokens.to_pylist()
     most = max(row["pages"] for row in rows)
     classes = defaultdict(list)
     for row in rows:
         classes[row["vector"], row["pages"]].append(row["token"])
-    frequent = {token for (_, pages), own in classes.items() if 2 * pages >= most for token in own}
+    valid = {token for (_, pages), own in classes.items() if 2 * pages >= most > 1 and ("" in own or len(own) > 1) for token in own}
     template: set[str] = {""}
-    for token in sorted(frequent, key=len):
+    for token in sorted(valid, key=len):
         if token.rpartition("/")[0] in template:
             template.add(token)
-    held = Counter({token: sum(r["characters"] for r in rows if f"{r['token']}/".startswith(f"{token}/")) for token in template})
-    articles = [t for t in template if re.split(r"[/.]", t.rpartition("/")[2])[0] in ARTICLE and held[t]]
+    with_text = [row for row in rows if row["characters"]]
+    articles = [t for t in template if re.split(r"[/.]", t.rpartition("/")[2])[0] in ARTICLE
+                and any(f"{row['token']}/".startswith(f"{t}/") for row in with_text)]
     if articles:
-        slot = min(articles, key=lambda t: (-held[t], len(t)))
+        slot = min(articles, key=lambda t: (len(t), t))
     else:
-        texts = [r for r in rows if r["characters"]]
-        varying = [r["token"] for r in texts if r["low"] != r["high"] or r["pages"] < most] or [r["token"] for r in texts]
+        varying = [r["token"] for r in with_text if r["low"] != r["high"] or r["pages"] < most] or [r["token"] for r in with_text]
         slot = max((t for t in template if t and varying and all(f"{v}/".startswith(f"{t}/") for v in varying)), key=len, default=None)
     return pa.table({"host": pa.array([rows[0]["host"]], pa.string()), "slot": pa.array([slot], pa.string())})
 

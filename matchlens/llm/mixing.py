@@ -89,12 +89,14 @@ def sample_to_targets(docs: DataFrame, tokens: Column, exponents: dict[str, floa
     cells = staged(docs.sparkSession, count_cells(docs, respects, tokens), "mixing-cells")
     raked = rake(cells, {r: tempered(cells, r, e) for r, e in exponents.items()}, share)
     factor = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    chances = raked.select(*(F.col(r).alias(f"_{r}") for r in respects), F.coalesce(factor, F.lit(1.0)).alias("_chance"))
-    same = reduce(Column.__and__, (F.col(r).eqNullSafe(F.col(f"_{r}")) for r in respects))
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    chances = raked.select(*(F.col(r).alias(f"of_{r}") for r in respects), F.coalesce(factor, F.lit(1.0)).alias("probability"))
+    # The caller's columns travel in one struct, so none can clash with those added here.
     others = [c for c in docs.columns if c not in ("probability", "sampled")]
-    return (docs.select(*others).join(chances, same, "left")
-            .select(*others, F.col("_chance").alias("probability"), (drawn < F.col("_chance")).alias("sampled")))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
+    same = reduce(Column.__and__, (F.col(f"row.{r}").eqNullSafe(F.col(f"of_{r}")) for r in respects))
+    drawn = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return (rows.join(chances, same, "left").withColumn("sampled", drawn < F.col("probability"))
+            .select("row.*", "probability", "sampled"))
 
 
 def _occurrences(text: Column, part: str) -> Column:
@@ -103,8 +105,18 @@ def _occurrences(text: Column, part: str) -> Column:
 
 
 def count_words(text: Column) -> Column:
-    """Words of a text by its spaces and line feeds, a cheap measure of its tokens; 0 if it is NULL or empty."""
-    return F.when(F.octet_length(text) > 0, _occurrences(text, " ") + _occurrences(text, "\n") + 1).otherwise(0).cast("long")
+    """Words of a text, as white space separates them; 0 if it is NULL or has none.
+
+    Each white space becomes a pair of marks, and pairs that touch become one. Plain replacement does that exactly
+    and costs far less than a regular expression.
+    """
+    opens, closes = "\x01", "\x02"
+    for mark in (opens, closes):
+        text = F.replace(text, F.lit(mark), F.lit("x"))
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    gaps = F.replace(F.replace(F.trim(text), F.lit(" "), F.lit(opens + closes)), F.lit(closes + opens), F.lit(""))
+    return F.when(F.octet_length(F.trim(text)) > 0, _occurrences(gaps, opens + closes) + 1).otherwise(0).cast("long")
 
 
 def document_kind(text: Column) -> Column:

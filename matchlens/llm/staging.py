@@ -31,11 +31,12 @@ def split_by_keys(frame: DataFrame, keys: DataFrame, columns: list[str],
     data, so it can be broadcast; with very many keys it only lets more rows through
     to the exact join that follows. Both frames must hold ``columns``.
     """
-    bit = _bit([F.col(c) for c in columns], words)
-    bitmap = (keys.select(F.shiftrightunsigned(bit, 6).alias("_word"), F.expr("1L").alias("_one"), bit.alias("_bit"))
-              .select("_word", F.expr("shiftleft(_one, cast(_bit % 64 as int))").alias("_set"))
-              .groupBy("_word").agg(F.bit_or("_set").alias("_set")))
-    marked = (frame.withColumn("_bit", bit).withColumn("_word", F.shiftrightunsigned("_bit", 6))
-              .join(F.broadcast(bitmap), "_word", "left")
-              .withColumn("_maybe", F.coalesce(F.expr("shiftright(_set, cast(_bit % 64 as int)) & 1L"), F.lit(0)) == 1))
-    return (marked.where("_maybe").select(*frame.columns), marked.where(~F.col("_maybe")).select(*frame.columns))
+    bitmap = (keys.select(_bit([F.col(c) for c in columns], words).alias("bit"))
+              .select(F.shiftright("bit", 6).alias("word"), F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("mask"))
+              .groupBy("word").agg(F.bit_or("mask").alias("mask")))
+    # The caller's columns travel in one struct, so none can clash with those added here.
+    rows = frame.select(F.struct(*(F.col(f"`{c}`") for c in frame.columns)).alias("row"))
+    marked = (rows.withColumn("bit", _bit([F.col(f"row.{c}") for c in columns], words)).withColumn("word", F.shiftright("bit", 6))
+              .join(F.broadcast(bitmap), "word", "left")
+              .withColumn("maybe", F.coalesce(F.expr("shiftright(mask, cast(bit % 64 as int)) & 1L"), F.lit(0)) == 1))
+    return marked.where("maybe").select("row.*"), marked.where("not maybe").select("row.*")
