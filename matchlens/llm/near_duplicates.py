@@ -149,8 +149,8 @@ def _likely_links(batches: Batches) -> Batches:
     """Links sets that share a band and whose sketches agree.
 
     Rows come sorted by band. The links of a band only join up its clusters, so
-    there is one link fewer than sets. A band that runs over several batches is
-    clustered batch by batch, each time with one set of every earlier cluster.
+    there are hardly more links than sets. A band that runs over several batches is
+    clustered batch by batch, each time with every different sketch that came before.
     """
     open_band, open_nodes, open_sketches = None, np.zeros(0, np.int64), np.zeros((0, 2), np.uint64)
     for batch in batches:
@@ -175,8 +175,8 @@ def _likely_links(batches: Batches) -> Batches:
                 lower.append(own[roots[joined]])
                 upper.append(own[joined])
         last = slice(cuts[-2], None)
-        roots = np.unique(_clusters(sketches[last]))
-        open_band, open_nodes, open_sketches = bands[-1], nodes[last][roots], sketches[last][roots]
+        different = np.unique(sketches[last], axis=0, return_index=True)[1]
+        open_band, open_nodes, open_sketches = bands[-1], nodes[last][different], sketches[last][different]
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(upper)), pa.array(np.concatenate(lower))], ["a", "b"])
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from matchlens.llm import near_duplicates
 from matchlens.llm.components import components
 from matchlens.llm.near_duplicates import near_duplicate_groups
@@ -78,6 +81,27 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert want[1011][1] == 1000
 
 
+def test_a_band_keeps_its_links_over_many_small_batches():
+    """Made-up sketches in a chain, of which each agrees with its neighbours alone."""
+    rng = np.random.default_rng(1)
+    bits = [rng.integers(0, 2, 128).astype(np.uint8)]
+    for step in range(30):
+        bits.append(bits[-1].copy())
+        bits[-1][4 * step:4 * step + 16] ^= 1
+    order = rng.permutation(len(bits))
+    rows = pa.table({"band": np.zeros(len(bits), np.int64), "node": np.arange(len(bits)),
+                     "sketch": pa.array([np.packbits(bits[i]).tobytes() for i in order], pa.binary())})
+
+    def groups(size):
+        root = list(range(len(bits)))
+        for batch in near_duplicates._likely_links(iter(rows.to_batches(max_chunksize=size))):
+            for a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                root = [root[a] if r == root[b] else r for r in root]
+        return len(set(root))
+
+    assert groups(1) == groups(2) == groups(7) == groups(100) < len(bits)
+
+
 def test_documents_without_id_are_kept(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
