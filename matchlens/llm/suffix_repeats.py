@@ -232,7 +232,7 @@ def _send_suffixes(width: int, buckets: int, common: np.ndarray) -> Callable[[Ba
                 packed.append((number, *pack(ids[some], variants[some], starts[some])))
                 strings.append((found.data[_ranges(first[some], sizes[some])].tobytes(), planes(sizes[some].astype(np.uint32))))
             if again.any():
-                packed.append((int(bucket[0]), *_pack_ends(ids[again], variants[again], starts[again], counts[again])))
+                packed.append((int(bucket[0]), *pack(*_ends(ids[again], variants[again], starts[again], counts[again]))))
                 strings.append((None, None))
             if packed:
                 table = packed_table("bucket", packed)
@@ -243,12 +243,12 @@ def _send_suffixes(width: int, buckets: int, common: np.ndarray) -> Callable[[Ba
     return rows
 
 
-def _pack_ends(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
-    """Packs the first and the last string of each stretch; what they cover has no gap."""
+def _ends(ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first and the last string of each stretch, in order of document; what they cover has no gap."""
     ids, variants = np.repeat(ids, 2), np.repeat(variants, 2)
     starts = np.stack([starts, starts + counts - 1], 1).ravel()
     order = np.lexsort((starts, variants, ids))
-    return pack(ids[order], variants[order], starts[order])
+    return ids[order], variants[order], starts[order]
 
 
 def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -283,7 +283,10 @@ def _held_earlier(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, ids: n
 
 
 def _sort_bucket(width: int, parts: int) -> Callable[[pa.Table], pa.Table]:
-    """The strings of a bucket that a document with a smaller id holds too, packed by document."""
+    """The strings of a bucket that a document with a smaller id holds too, packed by document.
+
+    Of stretches with equal text, only those with the smallest id need their strings sorted.
+    """
 
     def find(table: pa.Table) -> pa.Table:
         found, sent = [], []
@@ -296,6 +299,9 @@ def _sort_bucket(width: int, parts: int) -> Callable[[pa.Table], pa.Table]:
             ids, variants, starts, sizes, data = (np.concatenate(x) for x in zip(*sent, strict=True))
             counts = sizes - width + 1
             first = np.cumsum(sizes) - sizes
+            again = _held_earlier(data, first, sizes, ids)
+            found.append(_ends(ids[again], variants[again], starts[again], counts[again]))
+            ids, variants, starts, counts, first = (x[~again] for x in (ids, variants, starts, counts, first))
             strings = _ranges(first, counts)
             owner = np.repeat(np.arange(len(ids)), counts)
             again = np.flatnonzero(held_by_smaller(data, strings, ids[owner], width))
@@ -312,11 +318,30 @@ def _sort_bucket(width: int, parts: int) -> Callable[[pa.Table], pa.Table]:
 def held_by_smaller(data: np.ndarray, strings: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
     """Which of the ``strings`` (places in ``data``) equal, over ``width`` bytes, one with a smaller id."""
     eights = _eights(np.append(data, np.zeros(width, np.uint8)))
-    wanted = np.zeros(len(data) + PERIOD, bool)
+    held = np.zeros(len(strings), bool)
+    several = _may_repeat(eights, strings, width)
+    if len(several):
+        held[several] = _held_in_order(eights, strings[several], ids[several], width)
+    return held
+
+
+def _may_repeat(eights: np.ndarray, strings: np.ndarray, width: int) -> np.ndarray:
+    """Leaves out strings whose hash no other one has: they equal none and need no place in the order."""
+    hashes = np.zeros(len(strings), np.uint64)
+    for step in [*range(0, width - 8, 8), width - 8]:
+        hashes = mixed(hashes ^ eights[strings + step].astype(np.uint64))
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    return np.sort(order[np.append(same, False) | np.append(False, same)]) if len(order) > 1 else order[:0]
+
+
+def _held_in_order(eights: np.ndarray, strings: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    wanted = np.zeros(len(eights) + PERIOD, bool)
     for step in range(PERIOD):
         wanted[strings + step] = True
     covered = np.isin(np.arange(PERIOD), COVER)
-    sample = np.flatnonzero(wanted & np.resize(covered, len(wanted)))
+    sample = np.flatnonzero(wanted)
+    sample = sample[covered[sample % PERIOD]]
     steps = [*range(0, width - 8, 8), width - 8]
     order = np.lexsort([eights[sample + step].astype(np.uint64) for step in reversed(steps)])
     ranked = sample[order]
