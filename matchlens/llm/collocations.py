@@ -1,7 +1,7 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
 Phrases are counted with suffix trees cut off after a few words, which are built in independent
-parts. First, words and pairs of words too rare for any counted phrase are ruled out. What is
+parts. First, words, pairs and triples of words too rare for any counted phrase are ruled out. What is
 left of the text after each word, down to the depth of the tree, is one suffix. Prefixes of
 suffixes are then grouped so that each group fits into one task's memory; prefixes too frequent
 for that are extended by a word. Each group builds its own subtree, and the count of a
@@ -18,11 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.llm.packing import buckets_for, planes, unplanes
 from matchlens.llm.staging import staged
 from matchlens.llm.words import LOWER_ASCII, Words, hash_words, mixed, text_buffer, text_slices
 
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 1 << 23
+BUCKET_BYTES = 16 << 20
+HELD_PHRASES = 400_000
+SUFFIX = "struct<lang:string,phrase:string,n:long>"
 
 ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -54,11 +58,12 @@ def mine_collocations(docs: DataFrame, least: int = 100, most_words: int = 5, to
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("f")), "word-counts")
     frequent = words.where(F.col("f") >= least)
     word_filter = _bit_filter(frequent.mapInArrow(_word_slots, "slot long"))
-    pairs = (texts.mapInArrow(_count_pairs(word_filter), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-    pair_filter = _bit_filter(pairs.select((F.col("pair").bitwiseAND(FILTER_BITS - 1)).alias("slot")))
-    suffixes = staged(spark, texts.mapInArrow(_suffixes(pair_filter, most_words), "lang string, phrase string, n long")
-                      .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "suffixes")
+    buckets = buckets_for(docs, BUCKET_BYTES)
+    grams = (texts.mapInArrow(_send_grams(word_filter, buckets), "bucket int, hashes binary, counts binary")
+             .groupBy("bucket").applyInArrow(_frequent_grams(least, buckets), "slot long"))
+    gram_filter = _bit_filter(grams)
+    suffixes = staged(spark, texts.mapInArrow(_suffixes(gram_filter, most_words, buckets), f"bucket int, suffixes array<{SUFFIX}>")
+                      .groupBy("bucket").applyInArrow(_unpacked, "lang string, phrase string, n long"), "suffixes")
     nodes = (_in_parts(suffixes, most_words, suffixes_per_part).groupBy("depth", "bin", "part")
              .applyInArrow(_subtree(least, most_words), "lang string, phrase string, f long")
              .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
@@ -162,8 +167,6 @@ class _Slice:
         words = hash_words(self.data, Words(self.starts, self.ends, self.starts))
         return _in_language(words, _hash_strings(self.langs)[self.texts])
 
-    def pair_hashes(self, hashes: np.ndarray) -> np.ndarray:
-        return mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
 def _slices(batches: Batches) -> Iterator[_Slice]:
@@ -174,51 +177,117 @@ def _slices(batches: Batches) -> Iterator[_Slice]:
                 yield words
 
 
-def _counted(langs: pa.Array, phrases: pa.Array) -> Batches:
-    counted = pa.table({"lang": langs, "phrase": phrases}).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
-    yield from pa.table({"lang": counted["lang"].cast(pa.string()), "phrase": counted["phrase"].cast(pa.string()),
-                         "n": counted["count_all"]}).to_batches()
+def _counted(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Batches:
+    """Counts equal phrases of a language, over as many slices as fit into memory."""
+    held: list[pa.Table] = []
+    for langs, phrases in parts:
+        counted = pa.table({"lang": langs, "phrase": phrases}).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
+        held.append(pa.table({"lang": counted["lang"].cast(pa.string()), "phrase": counted["phrase"].cast(pa.string()),
+                              "n": counted["count_all"]}))
+        if sum(map(len, held)) > HELD_PHRASES:
+            held = [_added_up(held)]
+            if len(held[0]) > HELD_PHRASES // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _added_up(held).to_batches()
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    return (pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+            .rename_columns(["lang", "phrase", "n"]))
 
 
 def _count_words(batches: Batches) -> Batches:
-    for part in _slices(batches):
-        yield from _counted(part.lang_column(), part.words)
+    yield from _counted((part.lang_column(), part.words) for part in _slices(batches))
+
+
+def _gram_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pair and of the three words that begin at each word, as far as there are any."""
+    pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
+    return pairs, mixed(pairs[:-1] * np.uint64(5) + words[2:])
+
 
+def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """What is left of hashes after their bucket is known: 32 bits tell the few of a bucket apart."""
+    return (hashes // np.uint64(buckets)).astype(np.uint32)
 
-def _count_pairs(word_filter: np.ndarray) -> Callable[[Batches], Batches]:
-    """Counts pairs of neighbouring words that are both frequent, by hash: equal hashes only raise a count."""
+
+def _send_grams(word_filter: np.ndarray, buckets: int) -> Callable[[Batches], Batches]:
+    """Counts pairs and triples of neighbouring frequent words by hash and packs them by bucket."""
 
     def count(batches: Batches) -> Batches:
         for part in _slices(batches):
-            hashes = part.hashes()
-            frequent = _passes(word_filter, hashes)
-            both = part.followed[:-1] & frequent[:-1] & frequent[1:]
-            pairs, counts = np.unique(part.pair_hashes(hashes)[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts.astype(np.int64))], ["pair", "n"])
+            words = part.hashes()
+            frequent = _passes(word_filter, words)
+            two = part.followed[:-1] & frequent[:-1] & frequent[1:]
+            pairs, triples = _gram_hashes(words)
+            hashes, counts = np.unique(np.concatenate([pairs[two], triples[two[:-1] & two[1:]]]), return_counts=True)
+            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order)).tolist()
+            rows = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            slots, counts = _slots(hashes, buckets), counts.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[[own[0] for own in rows]] if rows else [], pa.int32()),
+                 pa.array([planes(slots[own]) for own in rows], pa.binary()),
+                 pa.array([planes(counts[own]) for own in rows], pa.binary())], ["bucket", "hashes", "counts"])
 
     return count
 
 
-def _suffixes(pair_filter: np.ndarray, most_words: int) -> Callable[[Batches], Batches]:
-    """From each word on, the text up to the depth of the tree or the first pair too rare for any phrase."""
+def _frequent_grams(least: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Equal hashes only raise a count, so no frequent pair or triple is missed."""
+
+    def find(table: pa.Table) -> pa.Table:
+        slots = np.concatenate([unplanes(x, np.uint32) for x in table["hashes"].to_pylist()])
+        counts = np.concatenate([unplanes(x, np.uint32) for x in table["counts"].to_pylist()])
+        order = np.argsort(slots, kind="stable")
+        begins = np.flatnonzero(np.diff(slots[order].astype(np.int64), prepend=-1))
+        often = np.add.reduceat(counts[order].astype(np.int64), begins) >= least
+        found = slots[order[begins[often]]].astype(np.int64) * buckets + table["bucket"][0].as_py()
+        return pa.table({"slot": found & (FILTER_BITS - 1)})
+
+    return find
+
+
+def _suffixes(gram_filter: np.ndarray, most_words: int, buckets: int) -> Callable[[Batches], Batches]:
+    """From each word on, the text up to the depth of the tree or the first words too rare for any phrase.
+
+    Equal suffixes of all tasks meet in one bucket; a task sends each bucket one row.
+    """
+
+    def phrases(part: _Slice) -> tuple[pa.Array, pa.Array]:
+        n = len(part.starts)
+        pairs, triples = (_passes(gram_filter, hashes) for hashes in _gram_hashes(part.hashes()))
+        follows, goes_on = np.zeros(n + most_words, bool), np.zeros(n + most_words, bool)
+        follows[:n - 1] = part.followed[:-1] & pairs
+        goes_on[:len(triples)] = triples
+        at = np.flatnonzero(follows)
+        columns, open_ = [part.words.take(pa.array(at))], np.ones(len(at), bool)
+        for depth in range(1, most_words):
+            open_ = open_ & follows[at + depth - 1]
+            if depth > 1:
+                open_ = open_ & goes_on[at + depth - 2]
+            columns.append(part.words.take(pa.array(at + depth, mask=~open_)))
+        return part.lang_column(at), pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()), null_handling="skip")
 
     def cut(batches: Batches) -> Batches:
-        for part in _slices(batches):
-            goes_on = np.zeros(len(part.starts) + most_words, bool)
-            goes_on[:len(part.starts) - 1] = part.followed[:-1] & _passes(pair_filter, part.pair_hashes(part.hashes()))
-            at = np.flatnonzero(goes_on)
-            if not len(at):
-                continue
-            columns, open_ = [part.words.take(pa.array(at))], np.ones(len(at), bool)
-            for depth in range(1, most_words):
-                open_ = open_ & goes_on[at + depth - 1]
-                columns.append(part.words.take(pa.array(at + depth, mask=~open_)))
-            phrases = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()), null_handling="skip")
-            yield from _counted(part.lang_column(at), phrases)
+        for counted in _counted(phrases(part) for part in _slices(batches)):
+            bucket = (_hash_strings(counted.column("phrase")) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
+            rows = counted.take(pa.array(order)).to_struct_array()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[order[cuts[:-1]]]), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), rows)], ["bucket", "suffixes"])
 
     return cut
 
 
+def _unpacked(table: pa.Table) -> pa.Table:
+    rows = pa.chunked_array([chunk.flatten() for chunk in table["suffixes"].chunks])
+    return _added_up([pa.Table.from_struct_array(rows)])
+
+
 def _in_parts(suffixes: DataFrame, most_words: int, budget: int) -> DataFrame:
     """Gives each suffix the group of its prefix: ``depth`` (words in the prefix), ``bin`` and ``part``.
 
