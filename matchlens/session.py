@@ -54,25 +54,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/matchlens/{job}/{uuid.uuid4().hex}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
-    fs, p = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]

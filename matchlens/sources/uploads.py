@@ -51,7 +51,12 @@ def cell_value(raw: Column) -> Column:
 
 
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed record to each data line (header lines are dropped).
+    """The data lines with their parsed records, as :func:`parse_records` gives them; header lines are dropped."""
+    return parse_records(lines.where(F.col("line_no") != 1))
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Add the parsed record to each line.
 
     Output: file_name, line_no, line, loaded_at, the 24 typed columns and
     ``reason``: NULL for a line that converts, else 'cells' (not exactly 24
@@ -65,8 +70,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     # merges projections by copying expressions, which would repeat the
     # regular-expression work for every predicate and column reading it; a
     # generator's output is computed once per line.
-    raw = (lines.where(F.col("line_no") != 1)
-           .select(*keys, F.explode(F.array(record_cells(F.col("line")))).alias("_raw")))
+    raw = lines.select(*keys, F.explode(F.array(record_cells(F.col("line")))).alias("_raw"))
     texts = raw.select(*keys, F.explode(F.array(F.struct(
         (F.col("_raw").isNotNull() & (F.size("_raw") == width)).alias("_shape"),
         *[cell_value(F.get(F.col("_raw"), i)).alias(n) for i, n in enumerate(MATCH_COLUMN_NAMES)]

@@ -1,33 +1,27 @@
 """Restartable streaming jobs over raw scoreboard uploads.
 
-Upload lines arrive as files in a folder.  Each micro-batch is parsed with
-the batch parser and reduced to a compact log at delivery grain (one row per
-delivery, per delivery and team, or per kept line), written once under a
-folder named for the batch id.  A batch that is replayed after a failure
-finds its log already committed and writes nothing, so no row is lost or
-counted twice, and nothing is ever deleted.  The final answers are resolved
-from the log with small batch aggregations, which also handles files
-delivered again in any later batch or out of order.
+Upload lines arrive as files in a folder. Each job parses new lines once and appends what it
+needs of them to a Parquet table below its state folder, through Spark's own file sink: after a
+stop at any point, the checkpoint and the sink's record of finished batches make sure that
+every line is in the table exactly once. The answers are aggregations of that table, so files
+delivered again, late or out of order are treated as in the batch jobs.
 
 Layout of a job's state folder::
 
-    <state>/checkpoint/           Structured Streaming offsets and commits
-    <state>/log/batch=<id>.<tag>/ one committed log table per micro-batch
-    <state>/log/compacted/upto=<id>.<tag>/  all batches up to <id>, folded
+    <state>/checkpoint/   Structured Streaming's progress
+    <state>/lines/        the parsed lines; read this folder with Spark only
 """
 
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.schema import MATCH_COLUMN_NAMES, UPLOAD_SCHEMA
-from matchlens.session import is_directory, list_names, path_exists
-from matchlens.sources.uploads import UPLOAD_KEY, parse_upload_lines
+from matchlens.session import is_directory
+from matchlens.sources.uploads import UPLOAD_KEY, parse_records, parse_upload_lines
 
 
 def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,109 +40,16 @@ def upload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _committed_logs(spark: SparkSession, log_dir: str) -> dict[int, str]:
-    done = {}
-    for name in list_names(spark, log_dir):
-        if name.startswith("batch=") and path_exists(spark, f"{log_dir}/{name}/_SUCCESS"):
-            done[int(name[len("batch="):].split(".")[0])] = f"{log_dir}/{name}"
-    return done
+def append_lines(parsed: DataFrame, state: str, partition_by: str | None = None) -> DataFrame:
+    """Append the stream's new lines to the job's table, until all input there is now has been read.
 
-
-def _batch_committed(spark: SparkSession, log_dir: str, batch_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch={batch_id}.*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
-
-
-def write_batch_log(log: DataFrame, log_dir: str, batch_id: int) -> bool:
-    """Write one batch's log unless that batch was already committed.
-
-    Returns False when an earlier attempt of the same batch had already
-    committed (the batch is being replayed after a failure).  Only that
-    batch's own folder name is looked up, so the check does not grow with
-    the number of batches.
-    """
-    spark = log.sparkSession
-    if _batch_committed(spark, log_dir, batch_id):
-        return False
-    log.write.mode("errorifexists").parquet(f"{log_dir}/batch={batch_id}.{uuid.uuid4().hex[:12]}")
-    return True
-
-
-def _latest_compaction(spark: SparkSession, log_dir: str) -> tuple[int, str | None]:
-    best, path = -1, None
-    for name in list_names(spark, f"{log_dir}/compacted"):
-        if name.startswith("upto=") and path_exists(spark, f"{log_dir}/compacted/{name}/_SUCCESS"):
-            upto = int(name[len("upto="):].split(".")[0])
-            if upto > best:
-                best, path = upto, f"{log_dir}/compacted/{name}"
-    return best, path
-
-
-def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    """All committed log rows: the latest compaction plus every batch after it.
-
-    Empty with ``schema`` when nothing is committed yet.
-    """
-    upto, compacted = _latest_compaction(spark, log_dir)
-    paths = [p for b, p in sorted(_committed_logs(spark, log_dir).items()) if b > upto]
-    if compacted:
-        paths.insert(0, compacted)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def compact_log(spark: SparkSession, log_dir: str, schema, files: int | None = None) -> int:
-    """Fold every committed batch into one compacted table; returns the last batch folded.
-
-    Readers switch to the new compaction once its commit marker exists; the
-    batch folders it covers are left in place (nothing is deleted) and are
-    simply no longer read.  Safe to run while the stream is running.
+    Returns the whole table, lines of earlier runs included.
     """
-    done = _committed_logs(spark, log_dir)
-    if not done:
-        return -1
-    upto = max(done)
-    upto_before, compacted = _latest_compaction(spark, log_dir)
-    if upto <= upto_before:
-        return upto_before
-    paths = ([compacted] if compacted else []) + [
-        p for b, p in sorted(done.items()) if upto_before < b <= upto]
-    rows = spark.read.schema(schema).parquet(*paths)
-    if files:
-        rows = rows.repartition(files)
-    rows.write.mode("errorifexists").parquet(f"{log_dir}/compacted/upto={upto}.{uuid.uuid4().hex[:12]}")
-    return upto
-
-
-def run_stream(lines: DataFrame, to_log: Callable[[DataFrame], DataFrame], state: str,
-               once: bool = True, reuse_batch: bool = False) -> None:
-    """Run the stream until the input available now is processed.
-
-    ``to_log`` turns one micro-batch of upload lines into its log rows.
-    Set ``reuse_batch`` when it reads the batch more than once, so the
-    batch's files are read once and kept for the duration of the batch.
-    """
-    log_dir = f"{state}/log"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not reuse_batch:
-            write_batch_log(to_log(batch), log_dir, batch_id)
-            return
-        kept = batch.persist()
-        try:
-            write_batch_log(to_log(kept), log_dir, batch_id)
-        finally:
-            kept.unpersist()
-
-    writer = (lines.writeStream.foreachBatch(on_batch)
-              .option("checkpointLocation", f"{state}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
-    query.awaitTermination()
+    writer = parsed.writeStream.format("parquet").option("checkpointLocation", f"{state}/checkpoint")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.trigger(availableNow=True).start(f"{state}/lines").awaitTermination()
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(f"{state}/lines")
 
 
 def _utc_day(ts: F.Column) -> F.Column:
@@ -158,144 +59,106 @@ def _utc_day(ts: F.Column) -> F.Column:
 
 # ---------------------------------------------------------------- daily volume
 
-DELIVERY_LOG_SCHEMA = ("file_name string, loaded_at timestamp, lines long, data_lines long, "
-                       "bad_lines long")
-
 
-def delivery_log(batch: DataFrame) -> DataFrame:
-    """Per delivery in the batch: its lines, data lines and data lines that fail to parse."""
-    parsed = parse_upload_lines(batch).select("file_name", "loaded_at", "reason")
-    data = parsed.groupBy("file_name", "loaded_at").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("bad_lines"))
-    every = batch.groupBy("file_name", "loaded_at").agg(F.count(F.lit(1)).alias("lines"))
-    return (every.join(data, ["file_name", "loaded_at"], "left")
-            .select("file_name", "loaded_at", "lines",
-                    F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-                    F.coalesce("bad_lines", F.lit(0)).alias("bad_lines")))
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Per upload line its delivery, whether it is a data line and whether it is one that fails to parse."""
+    is_data = F.coalesce(F.col("line_no") != 1, F.lit(False))
+    return parse_records(lines).select("file_name", "loaded_at", is_data.alias("is_data"),
+                                       (is_data & F.col("reason").isNotNull()).alias("is_bad"))
 
 
-def daily_volume(log: DataFrame) -> DataFrame:
+def daily_volume(judged: DataFrame) -> DataFrame:
     """Per UTC day of loading: deliveries, data lines, bad lines and repeated deliveries.
 
     A delivery is one (file_name, loaded_at); it is a repeat when the same
-    file was delivered at an earlier time.  The log rows of one delivery may
-    come from several micro-batches and are summed first.
+    file was delivered at an earlier time.
     """
-    from pyspark.sql import Window
-
-    deliveries = log.groupBy("file_name", "loaded_at").agg(
-        F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
+    deliveries = judged.groupBy("file_name", "loaded_at").agg(
+        F.count_if("is_data").alias("data_lines"), F.count_if("is_bad").alias("bad_lines"))
     first = F.min("loaded_at").over(Window.partitionBy("file_name"))
     flagged = deliveries.withColumn("repeat", F.col("loaded_at") > first)
     return (flagged.groupBy(_utc_day(F.col("loaded_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.sum("data_lines").cast("long").alias("data_lines"),
-                 F.sum("bad_lines").cast("long").alias("bad_lines"),
+                 F.sum("data_lines").alias("data_lines"),
+                 F.sum("bad_lines").alias("bad_lines"),
                  F.count_if("repeat").alias("repeat_deliveries")))
 
 
 def upload_daily_volume(spark: SparkSession, source: str, state: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the uploads at ``source`` and return the daily volume over everything seen."""
-    # delivery_log counts every line and parses the data lines: two reads of the batch.
-    run_stream(upload_stream(spark, source, max_files_per_trigger), delivery_log, state,
-               reuse_batch=True)
-    return daily_volume(read_log(spark, f"{state}/log", DELIVERY_LOG_SCHEMA))
+    return daily_volume(append_lines(judged_lines(upload_stream(spark, source, max_files_per_trigger)), state))
 
 
 # ---------------------------------------------------------------- team tally
 
-TEAM_LOG_SCHEMA = "file_name string, loaded_at timestamp, team string, rows long, win_rows long"
 
+def team_lines(lines: DataFrame) -> DataFrame:
+    """Per valid data line its delivery, team and whether it is a win."""
+    won = F.coalesce(F.col("result") == "Win", F.lit(False))
+    return parse_upload_lines(lines).where(F.col("reason").isNull()).select("file_name", "loaded_at", "team", won.alias("won"))
 
-def team_log(batch: DataFrame) -> DataFrame:
-    """Per delivery and team in the batch: kept rows and winning rows."""
-    parsed = parse_upload_lines(batch).where(F.col("reason").isNull())
-    return parsed.groupBy("file_name", "loaded_at", "team").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("result") == "Win").alias("win_rows"))
 
+def team_tally(valid: DataFrame) -> DataFrame:
+    """Rows and winning rows per team, each file counted once in its first delivery.
 
-def team_tally(log: DataFrame) -> DataFrame:
-    """Rows and winning rows per team, each file counted once in its first delivery."""
-    first = log.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"))
-    kept = log.join(first, ["file_name", "loaded_at"], "left_semi")
+    Lines are counted per delivery and team before deliveries are compared, so
+    one large team or file is never gathered in one place.
+    """
+    counted = valid.groupBy("file_name", "loaded_at", "team").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("won").alias("win_rows"))
+    first = F.min("loaded_at").over(Window.partitionBy("file_name"))
+    kept = counted.withColumn("first", first).where("loaded_at = first")
     return (kept.groupBy("team")
-            .agg(F.sum("rows").cast("long").alias("rows"),
-                 F.sum("win_rows").cast("long").alias("win_rows"))
+            .agg(F.sum("rows").alias("rows"), F.sum("win_rows").alias("win_rows"))
             .withColumn("win_rate", F.col("win_rows") / F.col("rows")))
 
 
 def stream_team_win_rows(spark: SparkSession, source: str, state: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the uploads at ``source`` and return the per-team tally over everything seen."""
-    run_stream(upload_stream(spark, source, max_files_per_trigger), team_log, state)
-    return team_tally(read_log(spark, f"{state}/log", TEAM_LOG_SCHEMA))
+    return team_tally(append_lines(team_lines(upload_stream(spark, source, max_files_per_trigger)), state))
 
 
 # ---------------------------------------------------------------- upserts
 
-_ROW_COLUMNS = ["file_name", "line_no", "loaded_at", *MATCH_COLUMN_NAMES]
 
+def sorted_out_lines(lines: DataFrame) -> DataFrame:
+    """Every parsed data line, marked ``rejected`` if it cannot become a match row.
 
-def row_log(parsed: DataFrame) -> DataFrame:
-    """The kept (valid) lines of a parsed batch, with their delivery time."""
-    return parsed.where(F.col("reason").isNull()).select(*_ROW_COLUMNS)
-
-
-def quarantine_log(parsed: DataFrame) -> DataFrame:
-    """The lines of a parsed batch that cannot become match rows, with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "loaded_at", "reason", "line")
-
-
-def _upsert_key() -> F.Column:
-    # Rows without a match id cannot replace another file's rows: they are
-    # keyed by their own file.
-    return F.struct(F.col("match_id"), F.when(F.col("match_id").isNull(), F.col("file_name")))
+    The raw text is kept for rejected lines alone.
+    """
+    rejected = F.col("reason").isNotNull()
+    return parse_upload_lines(lines).select(*UPLOAD_KEY, "loaded_at", *MATCH_COLUMN_NAMES, "reason",
+                                            F.when(rejected, F.col("line")).alias("line"), rejected.alias("rejected"))
 
 
-def current_matches(log: DataFrame) -> DataFrame:
-    """The match table after every logged upsert.
+def current_matches(parsed: DataFrame) -> DataFrame:
+    """The match table after every upsert.
 
     Per match, the rows of the latest-loaded delivery that carries it win;
-    ties on loaded_at go to the larger file name.  The winner per match is a
-    small aggregate joined back to the log.
+    ties on loaded_at go to the larger file name. The winner per match is a
+    small aggregate joined back. Rows without a match id cannot replace
+    another file's rows: they are keyed by their own file.
     """
-    keyed = log.withColumn("_key", _upsert_key())
-    winner = keyed.groupBy("_key").agg(F.max(F.struct("loaded_at", "file_name")).alias("_w"))
-    kept = keyed.join(winner, "_key").where(
-        (F.col("loaded_at") == F.col("_w.loaded_at")) & (F.col("file_name") == F.col("_w.file_name")))
-    return kept.select(*UPLOAD_KEY, *MATCH_COLUMN_NAMES)
+    key = F.struct(F.col("match_id"), F.when(F.col("match_id").isNull(), F.col("file_name")))
+    valid = parsed.where("not rejected").withColumn("upsert_key", key)
+    winners = valid.groupBy("upsert_key").agg(F.max(F.struct("loaded_at", "file_name")).alias("winner"))
+    return (valid.join(winners, "upsert_key").where(F.struct("loaded_at", "file_name") == F.col("winner"))
+            .select(*UPLOAD_KEY, *MATCH_COLUMN_NAMES))
 
 
 def upload_stream_upsert(spark: SparkSession, source: str, state: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the uploads at ``source``, upserting matches; return the current match table.
 
-    Bad lines of every batch go to ``<state>/quarantine``.
+    :func:`quarantined_lines` returns the lines that were set aside.
     """
-    log_dir = f"{state}/log"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Parsed once; both logs are written from the same parsed lines.
-        parsed = parse_upload_lines(batch).persist()
-        try:
-            write_batch_log(quarantine_log(parsed), f"{state}/quarantine", batch_id)
-            write_batch_log(row_log(parsed), log_dir, batch_id)
-        finally:
-            parsed.unpersist()
-
-    lines = upload_stream(spark, source, max_files_per_trigger)
-    query = (lines.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return current_matches(read_log(spark, log_dir, row_log_schema()))
-
-
-def row_log_schema() -> str:
-    """Schema of the upsert stream's row log."""
-    from matchlens.schema import MATCH_SCHEMA
-
-    return ", ".join(["file_name string", "line_no int", "loaded_at timestamp"]
-                     + [f"`{f.name}` {f.dataType.simpleString()}" for f in MATCH_SCHEMA.fields])
+    parsed = sorted_out_lines(upload_stream(spark, source, max_files_per_trigger))
+    return current_matches(append_lines(parsed, state, partition_by="rejected"))
+
+
+def quarantined_lines(spark: SparkSession, state: str) -> DataFrame:
+    """The lines that the upsert job with this state folder could not turn into match rows, with the reason."""
+    return (spark.read.parquet(f"{state}/lines").where(F.col("rejected").cast("boolean"))
+            .select(*UPLOAD_KEY, "loaded_at", "reason", "line"))

@@ -19,23 +19,12 @@ def _ingested_team_tally(lines):
 
 
 def _split_source(spark, base, parts):
-    """Copy the upload lines into ``parts`` Parquet files ordered by load time."""
+    """Copy the upload lines into ``parts`` Parquet files, the lines of each delivery dealt over all of them."""
     folder = tempfile.mkdtemp(prefix="uploads-")
-    lines = tables.upload_lines(spark, base)
-    bounds = lines.select(F.percentile_approx(F.unix_micros("loaded_at"),
-                                              [i / parts for i in range(1, parts)], 10000)).first()[0]
-    edges = [None, *bounds, None]
-    files = []
-    for i in range(parts):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.unix_micros("loaded_at") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.unix_micros("loaded_at") <= edges[i + 1])
-        path = os.path.join(folder, f"part{i}")
-        lines.where(cond).coalesce(1).write.parquet(path)
-        files.append(path)
-    return folder, files
+    files = [os.path.join(folder, f"part{i}") for i in range(parts)]
+    for i, path in enumerate(files):
+        tables.upload_lines(spark, base).where(F.pmod("line_no", F.lit(parts)) == i).coalesce(1).write.parquet(path)
+    return files
 
 
 def _stage(spark, files, upto, target):
@@ -66,31 +55,46 @@ def test_upsert_equals_ingest(spark, small_base):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_restart_gives_same_result(spark, small_base):
-    _, files = _split_source(spark, small_base, 4)
+@pytest.mark.parametrize("job", [st.upload_daily_volume, st.stream_team_win_rows, st.upload_stream_upsert])
+def test_restart_gives_same_result(spark, small_base, job):
+    files = _split_source(spark, small_base, 4)
     source = tempfile.mkdtemp(prefix="incoming-")
     state = tempfile.mkdtemp(prefix="stream-")
     # First run sees half of the files, then stops.
     _stage(spark, files, 2, source)
-    st.upload_daily_volume(spark, source, state, max_files_per_trigger=1)
-    first_batches = len(os.listdir(os.path.join(state, "log")))
+    first = job(spark, source, state, max_files_per_trigger=1).collect()
     # More files arrive; the restarted stream resumes from its checkpoint.
     _stage(spark, files, 4, source)
-    resumed = st.upload_daily_volume(spark, source, state, max_files_per_trigger=1)
-    assert len(os.listdir(os.path.join(state, "log"))) > first_batches
-    fresh_state = tempfile.mkdtemp(prefix="stream-")
-    in_one_go = st.upload_daily_volume(spark, tables.table_path(small_base, "scoreboard_csv"), fresh_state)
-    assert sorted(resumed.collect()) == sorted(in_one_go.collect())
+    resumed = job(spark, source, state, max_files_per_trigger=1)
+    in_one_go = job(spark, tables.table_path(small_base, "scoreboard_csv"), tempfile.mkdtemp(prefix="stream-"))
+    assert first != resumed.collect()
+    assert resumed.exceptAll(in_one_go).count() == 0 and in_one_go.exceptAll(resumed).count() == 0
 
 
-def test_replayed_batch_writes_nothing(spark, small_base):
-    log_dir = os.path.join(tempfile.mkdtemp(prefix="stream-"), "log")
-    batch = tables.upload_lines(spark, small_base)
-    assert st.write_batch_log(st.delivery_log(batch), log_dir, 0)
-    assert not st.write_batch_log(st.delivery_log(batch), log_dir, 0)
-    once = st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA))
-    total = once.agg(F.sum("data_lines")).first()[0]
-    assert total == batch.where(F.col("line_no") != 1).count()
+def test_batch_repeated_after_a_failure_counts_once(spark, small_base):
+    """A run that ends after writing a batch but before noting its end does that batch again."""
+    source, state = tables.table_path(small_base, "scoreboard_csv"), tempfile.mkdtemp(prefix="stream-")
+    before = st.upload_daily_volume(spark, source, state).collect()
+    commits = os.path.join(state, "checkpoint", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    assert sorted(st.upload_daily_volume(spark, source, state).collect()) == sorted(before)
+
+
+def test_rejected_lines_are_quarantined(spark, small_base):
+    state = tempfile.mkdtemp(prefix="stream-")
+    st.upload_stream_upsert(spark, tables.table_path(small_base, "scoreboard_csv"), state)
+    parsed = uploads.parse_upload_lines(tables.upload_lines(spark, small_base)).where("reason is not null")
+    want = parsed.select("file_name", "line_no", "loaded_at", "reason", "line")
+    got = st.quarantined_lines(spark, state)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_no_uploads_yet(spark):
+    source = tempfile.mkdtemp(prefix="incoming-")
+    for job in (st.upload_daily_volume, st.stream_team_win_rows, st.upload_stream_upsert):
+        assert job(spark, source, tempfile.mkdtemp(prefix="stream-")).count() == 0
 
 
 def test_daily_volume_counts(spark):
@@ -103,24 +107,5 @@ def test_daily_volume_counts(spark):
             ("a", 1, "h", d2), ("a", 2, good, d2), ("a", 3, "short", d2)]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, loaded_at timestamp")
     got = {str(r["day"]): (r["deliveries"], r["data_lines"], r["bad_lines"], r["repeat_deliveries"])
-           for r in st.daily_volume(st.delivery_log(lines)).collect()}
+           for r in st.daily_volume(st.judged_lines(lines)).collect()}
     assert got == {"2026-03-01": (2, 2, 1, 0), "2026-03-02": (1, 2, 1, 1)}
-
-
-def test_compaction_keeps_the_answer(spark, small_base):
-    log_dir = os.path.join(tempfile.mkdtemp(prefix="stream-"), "log")
-    lines = tables.upload_lines(spark, small_base)
-    days = [r[0] for r in lines.select(F.to_date("loaded_at")).distinct().orderBy(1).collect()]
-    parts = [lines.where(F.to_date("loaded_at") == d) for d in days]
-    half = len(parts) // 2
-    for i, part in enumerate(parts[:half]):
-        st.write_batch_log(st.delivery_log(part), log_dir, i)
-    before = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
-    assert st.compact_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA) == half - 1
-    after = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
-    assert before == after
-    for i, part in enumerate(parts[half:], start=half):
-        st.write_batch_log(st.delivery_log(part), log_dir, i)
-    st.compact_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)
-    full = sorted(st.daily_volume(st.read_log(spark, log_dir, st.DELIVERY_LOG_SCHEMA)).collect())
-    assert full == sorted(st.daily_volume(st.delivery_log(lines)).collect())
