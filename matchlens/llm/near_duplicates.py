@@ -29,6 +29,12 @@ LIKELY = 93
 SHINGLES_AT_ONCE = 4096
 #: Shingles that one task compares exactly; larger candidate groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
+#: Sets that one task compares by their sketches within a band; larger bands are compared block by block.
+BLOCK_SETS = 100_000
+#: Bands are sized by one set in this many. This only decides how work is dealt out, never what is compared.
+SIZED_BY = 16
+#: Most bands that can be listed as large. Beyond that, only bands with a larger share of all sets are.
+LARGE_BANDS = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
                  F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     sets = staged(spark, sets, "distinct-sets")
     likely = components(
-        sets.select(F.explode("bands").alias("band"), "node", "sketch")
+        _banded(sets)
         .repartition("band").sortWithinPartitions("band", "node")
         .mapInArrow(_likely_links, "a long, b long").distinct())
     groups = staged(spark, _blocks(sets, likely), "candidate-groups")
@@ -76,6 +82,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _banded(sets: DataFrame) -> DataFrame:
+    """Each set once per band: ``band``, ``node``, ``sketch``.
+
+    A large band is cut into blocks, and each pair of its blocks becomes a band of its own, so that
+    any two of its sets still meet but no task holds them all.
+    """
+    banded = sets.select(F.explode("bands").alias("band"), "node", "sketch")
+    least = max(BLOCK_SETS, BANDS * sets.count() // LARGE_BANDS)
+    seen = sets.where(F.pmod(F.xxhash64("node"), F.lit(SIZED_BY)) == 0).select(F.explode("bands").alias("band"))
+    large = (seen.groupBy("band").agg((F.count("*") * SIZED_BY).alias("size")).where(F.col("size") > least)
+             .select("band", F.ceil(F.col("size") / BLOCK_SETS).cast("int").alias("n_blocks")))
+    large = staged(sets.sparkSession, large, "large-bands")
+    if large.isEmpty():
+        return banded
+    own = F.pmod(F.hash("node"), F.col("n_blocks"))
+    paired = (banded.join(F.broadcast(large), "band").withColumn("own", own)
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+              .select(F.xxhash64("band", F.least("own", "with"), F.greatest("own", "with")).alias("band"), "node", "sketch"))
+    return banded.join(F.broadcast(large), "band", "left_anti").unionByName(paired)
+
+
 def _blocks(sets: DataFrame, likely: DataFrame) -> DataFrame:
     """Candidate groups, the large ones cut into blocks so that each pair of blocks fits one task."""
     sized = likely.join(sets.select("node", "n_shingles"), "node")

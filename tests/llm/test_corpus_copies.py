@@ -81,6 +81,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert want[1011][1] == 1000
 
 
+def test_large_bands_and_hot_nodes_lose_no_link(spark, monkeypatch):
+    """Made-up near copies of one text, so that every band is large, compared in small blocks."""
+    words = [f"n{i}" for i in range(80)]
+    rows = [(i, " ".join([*words[:i % 70], f"own{i}", *words[i % 70 + 1:]]), None, None, None, None) for i in range(1, 200)]
+    rows += documents(seed=3)[:60]
+    rows = list({r[0]: r for r in rows}.values())
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 40)
+    monkeypatch.setattr(near_duplicates, "SIZED_BY", 2)
+    sets = spark.createDataFrame([(i, [7, i], b"s") for i in range(100)], "node long, bands array<long>, sketch binary")
+    parts = near_duplicates._banded(sets).groupBy("band").agg({"node": "collect_set"}).collect()
+    assert max(len(r[1]) for r in parts) < 100
+    met = {(a, b) for r in parts for a in r[1] for b in r[1]}
+    assert len(met) == 100 * 100
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    assert got == expected_groups(rows)
+
+
 def test_a_band_keeps_its_links_over_many_small_batches():
     """Made-up sketches in a chain, of which each agrees with its neighbours alone."""
     rng = np.random.default_rng(1)
