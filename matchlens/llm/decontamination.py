@@ -21,7 +21,6 @@ from matchlens.llm.words import find_words, hash_words, mixed, rolling_hashes, r
 
 #: Items whose index goes to the tasks at once; more items take more passes.
 ITEMS_AT_ONCE = 20_000
-LEAST_WORDS = 5
 FILTER_BITS = 22
 #: Candidates whose words are compared at once.
 CANDIDATES_AT_ONCE = 1 << 18
@@ -51,13 +50,14 @@ class Index(NamedTuple):
     edits: np.ndarray
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2, least_words: int = 5) -> DataFrame:
     """Documents that hold a benchmark item with at most ``most_edits`` of its words changed.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``, ``benchmark`` ``item_id`` (integer) and ``text``;
     other columns are ignored. Words are compared in lower case without ASCII
-    punctuation. An edit inserts, removes or replaces a word. Items under five words are
-    too common to tell a leak and match nothing, as do NULL and empty texts.
+    punctuation. An edit inserts, removes or replaces a word. Items under ``least_words`` words
+    are taken for common phrases and match nothing; with 1, every item with a word is searched
+    for. NULL and empty texts match nothing, and an empty table on either side gives an empty result.
 
     Returns one row per document row and leaked item: ``doc_id``, ``item_id``, ``edits``,
     ``item_words`` and ``first_word`` (about where in the document's words the item begins),
@@ -69,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2) -
     for number in range(n_passes):
         part = items.where(F.pmod(F.hash("item_id"), F.lit(n_passes)) == number).toArrow()
         leaks = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-            _search(part.column("item_id").to_pylist(), _item_words(part.column("text").combine_chunks()), most_edits),
+            _search(part.column("item_id").to_pylist(), _item_words(part.column("text").combine_chunks()), most_edits, least_words),
             "doc_id long, item_id long, edits int, item_words int, first_word int")
         found = leaks if found is None else found.unionByName(leaks)
     return found
@@ -99,13 +99,13 @@ def _pairs(words: np.ndarray, items: np.ndarray) -> np.ndarray:
     return _slots(mixed(words ^ mixed(items.astype(np.uint64) + np.uint64(1))))
 
 
-def _index(items: list[np.ndarray], most_edits: float) -> Index:
+def _index(items: list[np.ndarray], most_edits: float, least_words: int) -> Index:
     lengths = np.array([len(words) for words in items], np.int64)
     edits = np.minimum((most_edits * lengths).astype(np.int64), np.maximum(lengths - 1, 0))
     run_filter, word_filter = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, bool)
     found: dict[int, list[tuple[int, int, int]]] = {}
     for item, words in enumerate(items):
-        if len(words) < LEAST_WORDS:
+        if len(words) < max(least_words, 1):
             continue
         word_filter[_pairs(words, np.full(len(words), item))] = True
         n_runs = int(edits[item]) + 1
@@ -122,8 +122,8 @@ def _index(items: list[np.ndarray], most_edits: float) -> Index:
     return Index(runs, run_filter, word_filter, lengths, edits)
 
 
-def _search(ids: list[int], items: list[np.ndarray], most_edits: float) -> Callable[[Batches], Batches]:
-    index = _index(items, most_edits)
+def _search(ids: list[int], items: list[np.ndarray], most_edits: float, least_words: int) -> Callable[[Batches], Batches]:
+    index = _index(items, most_edits, least_words)
     masks = [_positions(words) for words in items]
 
     def rows(batches: Batches) -> Batches:
@@ -133,6 +133,8 @@ def _search(ids: list[int], items: list[np.ndarray], most_edits: float) -> Calla
                 best: dict[tuple[int, int], tuple[int, int]] = {}
                 for text, item, begin, end in _candidates(words, first, index):
                     length = len(items[item])
+                    if best.get((text, item), (length, 0))[0] == 0:
+                        continue
                     edits, last = closest(masks[item], length, words[begin:end].tolist())
                     if edits <= index.edits[item] and edits < best.get((text, item), (length, 0))[0]:
                         best[text, item] = edits, max(int(begin - first[text]) + last - length, 0)

@@ -73,8 +73,8 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
-    """Documents that hold a benchmark item, up to a fifth of its words changed."""
-    return find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    """Documents that hold a benchmark item of any length, up to a fifth of its words changed."""
+    return find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"), least_words=1)
 
 
 def predict_languages(spark: SparkSession, base: str) -> DataFrame:
