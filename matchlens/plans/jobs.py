@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlens.functions.markers import normalize_missing
 from matchlens.schema import MATCH_COLUMN_NAMES
 from matchlens.operators import (cohorts, curation, drafts, heroes, histories, maps, outcomes, players, quality, records,
-                                 seasons, sketches, strength, teams)
+                                 seasons, sketches, spells, strength, teams)
 from matchlens.sources import tables
 from matchlens.sources import uploads as upl
 
@@ -421,9 +421,24 @@ def _schedule(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_table(spark, base, "match_schedule")
 
 
+def _both_seasons(spark: SparkSession, base: str) -> DataFrame:
+    return _normalized(spark, base).unionByName(_second_season(spark, base))
+
+
 def match_previews(spark: SparkSession, base: str) -> DataFrame:
-    both = _normalized(spark, base).unionByName(_second_season(spark, base))
-    return histories.match_previews(both, _schedule(spark, base))
+    return histories.match_previews(_both_seasons(spark, base), _schedule(spark, base))
+
+
+def team_win_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return spells.team_win_streaks(_both_seasons(spark, base), _schedule(spark, base))
+
+
+def player_team_spells(spark: SparkSession, base: str) -> DataFrame:
+    return spells.player_team_spells(_both_seasons(spark, base), _schedule(spark, base))
+
+
+def match_rosters(spark: SparkSession, base: str) -> DataFrame:
+    return spells.match_rosters(_both_seasons(spark, base), _schedule(spark, base))
 
 
 def player_game_log(spark: SparkSession, base: str) -> DataFrame:
@@ -431,8 +446,7 @@ def player_game_log(spark: SparkSession, base: str) -> DataFrame:
     from matchlens.session import run_dir
 
     out = run_dir(spark, "player_game_log")
-    both = _normalized(spark, base).unionByName(_second_season(spark, base))
-    histories.player_game_log(both, _schedule(spark, base)).write.parquet(out)
+    histories.player_game_log(_both_seasons(spark, base), _schedule(spark, base)).write.parquet(out)
     return spark.read.parquet(out)
 
 
