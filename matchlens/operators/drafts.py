@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +32,65 @@ def lineup_drafts(normalized: DataFrame, catalog: DataFrame) -> DataFrame:
             .select(*MAP_KEY, "team", F.concat(marked(BAN, banned), marked(PICK, F.col("picks"))).alias("items")))
 
 
+def frequent_sets(lineups: DataFrame, least: int) -> DataFrame:
+    """All sets of ``items`` that occur together in ``least`` lineups or more, sorted, with their number (``freq``).
+
+    Sets grow by one item at a time, in the order of the items. Each pass counts every extension of the last
+    pass's frequent sets; tasks hand on one number per extension, so no lineup is shuffled.
+    """
+    spark = lineups.sparkSession
+    alone = (lineups.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+             .where(F.col("freq") >= least).orderBy("item").collect())
+    names = [row["item"] for row in alone]
+    found = [([row["item"]], row["freq"]) for row in alone]
+    last = [(number,) for number in range(len(names))]
+    while last:
+        counted = (lineups.select("items").mapInArrow(_count_extensions(names, last), "grown int, item int, freq long")
+                   .groupBy("grown", "item").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= least).collect())
+        last = [(*last[row["grown"]], row["item"]) for row in counted]
+        found += [([names[i] for i in items], row["freq"]) for items, row in zip(last, counted, strict=True)]
+    return spark.createDataFrame(found, "items array<string>, freq long")
+
+
+def _count_extensions(names: list[str], sets: list[tuple[int, ...]], rows_at_once: int = 8192, sets_at_once: int = 1024):
+    """A function for ``mapInArrow``: how many lineups hold each of ``sets`` together with each later item."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(names, pa.string())
+        members = np.array(sets)
+        totals = np.zeros((len(sets), len(names)), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                items = batch.column(0).slice(start, rows_at_once)
+                at = pc.fill_null(pc.index_in(items.flatten(), known), -1).to_numpy(zero_copy_only=False)
+                row = pc.list_parent_indices(items).to_numpy(zero_copy_only=False)
+                held = np.zeros((len(items), len(names)), np.float32)
+                held[row[at >= 0], at[at >= 0]] = 1
+                for first in range(0, len(sets), sets_at_once):
+                    some = members[first:first + sets_at_once]
+                    together = held[:, some[:, 0]]
+                    for k in range(1, some.shape[1]):
+                        together = together * held[:, some[:, k]]
+                    totals[first:first + len(some)] += (together.T @ held).astype(np.int64)
+        grown, item = np.nonzero(totals * (np.arange(len(names)) > members[:, -1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(grown, pa.int32()), pa.array(item, pa.int32()), pa.array(totals[grown, item])],
+                                         ["grown", "item", "freq"])
+    return count
+
+
 def draft_rules(normalized: DataFrame, catalog: DataFrame, least_percent: int = 1) -> DataFrame:
     """Rules "where these heroes are banned and those picked, this one is picked too", for drafts of any size.
 
-    A rule counts if its heroes occur together in ``least_percent`` of all lineups or more. Frequent sets are
-    found by FP-growth; ``confidence`` is the share of lineups with the condition that make the pick, ``lift`` that
+    A rule counts if its heroes occur together in ``least_percent`` of all lineups or more (see
+    :func:`frequent_sets`). ``confidence`` is the share of lineups with the condition that make the pick, ``lift`` that
     share over the pick's share in all lineups. Condition sets are joined by comma-space in binary order.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     spark = normalized.sparkSession
     folder = run_dir(spark, "draft_rules")
     lineup_drafts(normalized, catalog).select("items").write.parquet(f"{folder}/lineups")
     lineups = spark.read.parquet(f"{folder}/lineups")
     total = lineups.count()
     least = -(-total * least_percent // 100)
-    # Half a lineup below the limit, so that rounding can't exclude a set that just reaches it.
-    support = max(least - 0.5, 0.5) / max(total, 1)
-    FPGrowth(itemsCol="items", minSupport=support).fit(lineups).freqItemsets.select(
-        F.array_sort("items").alias("items"), "freq").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sets = frequent_sets(lineups, max(least, 1))
     picks = F.filter("items", lambda item: item.startswith(PICK))
     rules = (sets.where(F.size("items") > 1).select("items", F.col("freq").alias("lineups"), F.explode(picks).alias("pick"))
              .withColumn("given", F.array_remove("items", F.col("pick"))))

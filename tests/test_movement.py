@@ -22,3 +22,12 @@ def test_career_lines_move_once_to_their_player(spark):
     moves = exchanges(histories.player_game_log(normalize_missing(matches(spark, {})), schedule))
     assert [move.startswith("Arguments: hashpartitioning(player#,") for move in moves].count(True) == 1
     assert not any("damage" in move for move in moves)
+
+
+def test_frequent_sets_equal_brute_force(spark):
+    lineups = [[item for k, item in enumerate("abcdef") if (n * 7 + k * k) % (k + 2) < 2] for n in range(200)] + [[]]
+    want = Counter(items for lineup in lineups for k in range(1, 7) for items in combinations(lineup, k))
+    table = spark.createDataFrame([(lineup,) for lineup in lineups], "items array<string>").repartition(3)
+    got = {tuple(r["items"]): r["freq"] for r in drafts.frequent_sets(table, 20).collect()}
+    assert got == {items: n for items, n in want.items() if n >= 20} and max(map(len, got)) > 2
+    assert drafts.frequent_sets(table, 1000).count() == 0
