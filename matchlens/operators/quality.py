@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL
 from matchlens.schema import MATCH_COLUMN_NAMES
+from matchlens.session import shuffle_partitions
 
 
 def column_null_profile(df: DataFrame) -> DataFrame:
@@ -44,14 +45,24 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in MATCH_COLUMN_NAMES)
 
 
+def _by_match(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """All rows, each match's in one partition, and the columns to group equal rows by.
+
+    Rows of a match are alike, so they take little room in the shuffle if they stay together, and no
+    task has to hold the distinct rows of a whole input split. Rows without a match are spread by all their columns.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    match = F.when(F.col("match_id").isNull(), F.xxhash64(*cols)).otherwise(F.xxhash64("match_id"))
+    return df.withColumn("_match", match).repartition(shuffle_partitions(df.sparkSession), "_match"), [F.col("_match"), *cols]
+
+
 def repeated_rows_report(df: DataFrame) -> DataFrame:
     """Rows entered more than once, identical in every column, with their number of copies.
 
-    Grouping on all columns treats NULL as equal to NULL; partial
-    aggregation collapses copies inside each input split before the shuffle.
+    Grouping on all columns treats NULL as equal to NULL.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    rows, cols = _by_match(df)
+    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("match_id", "map_number", "player", "team", "result", "copies"))
 

@@ -24,6 +24,11 @@ def test_career_lines_move_once_to_their_player(spark):
     assert not any("damage" in move for move in moves)
 
 
+def test_repeated_rows_are_compared_within_their_match(spark):
+    moves = exchanges(quality.repeated_rows_report(matches(spark, {})))
+    assert len(moves) == 1 and moves[0].startswith("Arguments: hashpartitioning(_match#")
+
+
 def test_frequent_sets_equal_brute_force(spark):
     lineups = [[item for k, item in enumerate("abcdef") if (n * 7 + k * k) % (k + 2) < 2] for n in range(200)] + [[]]
     want = Counter(items for lineup in lineups for k in range(1, 7) for items in combinations(lineup, k))
