@@ -75,7 +75,8 @@ SELECT match_id, map_number, player, team, result, copies FROM (
 
 def deduplicate_matches(df: DataFrame) -> DataFrame:
     """Each distinct row once; rows differing only in case or spaces stay separate."""
-    return df.distinct()
+    rows, _ = _by_match(df)
+    return rows.distinct().drop("_match")
 
 
 DEDUPLICATE_MATCH_TABLE_SQL = "SELECT DISTINCT * FROM player_maps"

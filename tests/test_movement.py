@@ -29,6 +29,14 @@ def test_repeated_rows_are_compared_within_their_match(spark):
     assert len(moves) == 1 and moves[0].startswith("Arguments: hashpartitioning(_match#")
 
 
+def test_rows_are_deduplicated_within_their_match(spark):
+    rows = matches(spark, {}, {}, {"match_id": None}, {"match_id": None}, {"match_id": None, "player": "P2"})
+    once = quality.deduplicate_matches(rows)
+    moves = exchanges(once)
+    assert len(moves) == 1 and moves[0].startswith("Arguments: hashpartitioning(_match#")
+    assert once.columns == rows.columns and once.count() == 3
+
+
 def test_frequent_sets_equal_brute_force(spark):
     lineups = [[item for k, item in enumerate("abcdef") if (n * 7 + k * k) % (k + 2) < 2] for n in range(200)] + [[]]
     want = Counter(items for lineup in lineups for k in range(1, 7) for items in combinations(lineup, k))
