@@ -123,27 +123,29 @@ def hero_switch_paths(normalized: DataFrame, catalog: DataFrame, least_per_mille
     """Orders of two or more heroes that occur, with or without others in between, on enough player rows.
 
     Prefix-projected pattern mining: every frequent order is kept with what follows its first occurrence in
-    each path, and grows by each hero found there. Equal remainders are added up, so the
-    work follows the number of different paths, not of rows. ``least_per_mille`` is the share of all rows needed.
+    each path, and grows by each hero found there. Growing orders are counted first and only frequent ones
+    are kept, beside the path they came from, so paths never move. ``least_per_mille`` is the share of all rows needed.
     """
     spark = normalized.sparkSession
     folder = run_dir(spark, "hero_switch_paths")
-    switch_paths(normalized, catalog).write.parquet(f"{folder}/0")
-    paths = spark.read.parquet(f"{folder}/0")
+    switch_paths(normalized, catalog).write.parquet(f"{folder}/paths")
+    paths = spark.read.parquet(f"{folder}/paths")
     total = paths.agg(F.sum("n")).first()[0] or 0
-    grown = paths.select(F.array().cast("array<string>").alias("pattern"), F.col("path").alias("rest"), "n", "wins")
+    grown = paths.select(F.lit("").alias("pattern"), F.col("path").alias("rest"), "n", "wins")
+    longer = F.concat_ws(", ", F.nullif("pattern", F.lit("")), "hero")
+    after = F.expr("slice(rest, cast(array_position(rest, hero) as int) + 1, size(rest))")
     found = None
     length = 0
     while found is None or not grown.isEmpty():
         length += 1
         nexts = grown.select("pattern", "rest", "n", "wins", F.explode(F.array_distinct("rest")).alias("hero"))
-        after = F.expr("slice(rest, cast(array_position(rest, hero) as int) + 1, size(rest))")
-        (nexts.groupBy(F.concat("pattern", F.array("hero")).alias("pattern"), after.alias("rest"))
-         .agg(F.sum("n").alias("n"), F.sum("wins").alias("wins")).write.parquet(f"{folder}/{length}"))
-        grown = spark.read.parquet(f"{folder}/{length}")
-        frequent = grown.groupBy("pattern").agg(F.sum("n").alias("player_rows"), F.sum("wins").alias("wins")).where(
-            F.col("player_rows") * 1000 >= total * least_per_mille)
-        grown = grown.join(frequent.select("pattern"), "pattern", "left_semi").where(F.size("rest") > 0)
+        (nexts.groupBy("pattern", "hero").agg(F.sum("n").alias("player_rows"), F.sum("wins").alias("wins"))
+         .where(F.col("player_rows") * 1000 >= total * least_per_mille)
+         .select("pattern", "hero", longer.alias("hero_path"), "player_rows", "wins").write.parquet(f"{folder}/frequent_{length}"))
+        frequent = spark.read.parquet(f"{folder}/frequent_{length}")
+        (nexts.join(frequent.select("pattern", "hero", "hero_path"), ["pattern", "hero"])
+         .select(F.col("hero_path").alias("pattern"), after.alias("rest"), "n", "wins")
+         .where(F.size("rest") > 0).write.parquet(f"{folder}/grown_{length}"))
+        grown = spark.read.parquet(f"{folder}/grown_{length}")
         found = frequent.where("false") if found is None else found.unionByName(frequent)
-    return found.select(F.array_join("pattern", ", ").alias("hero_path"), "player_rows",
-                        (F.col("wins") / F.col("player_rows")).alias("win_rate"))
+    return found.select("hero_path", "player_rows", (F.col("wins") / F.col("player_rows")).alias("win_rate"))

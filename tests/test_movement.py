@@ -37,6 +37,14 @@ def test_rows_are_deduplicated_within_their_match(spark):
     assert once.columns == rows.columns and once.count() == 3
 
 
+def test_rare_orders_are_not_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drafts, "run_dir", lambda *_: str(tmp_path / "paths"))
+    rows = [{"switches": "B, C"}] * 9 + [{"starting_hero": "C", "switches": "B, A"}]
+    found = drafts.hero_switch_paths(matches(spark, *rows), catalog(spark, "A", "B", "C"), least_per_mille=500)
+    assert {tuple(r) for r in found.where("hero_path like '%,%'").collect()} == {("A, B", 9, 1.0), ("A, C", 9, 1.0), ("B, C", 9, 1.0), ("A, B, C", 9, 1.0)}
+    assert {r["pattern"] for r in spark.read.parquet(str(tmp_path / "paths/grown_2")).collect()} == {"A, B"}
+
+
 def test_frequent_sets_equal_brute_force(spark):
     lineups = [[item for k, item in enumerate("abcdef") if (n * 7 + k * k) % (k + 2) < 2] for n in range(200)] + [[]]
     want = Counter(items for lineup in lineups for k in range(1, 7) for items in combinations(lineup, k))
