@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.expressions import is_win, map_key_present, pieces, py_strip, sorted_join, win_share
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL, WIN_SHARE_SQL, py_strip_sql
+from matchlens.session import shuffle_partitions
 
 
 def _empty() -> F.Column:
@@ -240,6 +241,16 @@ GROUP BY hero ORDER BY switch_count DESC, hero LIMIT 20
 # ---------------------------------------------------------------- win rates
 
 
+def _by_player_map(df: DataFrame) -> DataFrame:
+    """What heroes' appearances need of the rows, with a player's rows on a map in one partition.
+
+    Nearly all appearances are distinct, so combining them before the shuffle would only hold
+    those of a whole input split in memory.
+    """
+    key = ["match_id", "map_number", "player"]
+    return df.select(*key, "result", "starting_hero", "switches").repartition(shuffle_partitions(df.sparkSession), *key)
+
+
 def hero_win_rate(df: DataFrame, more_than: int = 10, ordered: bool = False) -> DataFrame:
     """Win rate per hero over starting and switched-to heroes, tokens untrimmed.
 
@@ -249,7 +260,7 @@ def hero_win_rate(df: DataFrame, more_than: int = 10, ordered: bool = False) ->
     Distinct (match_id, map_number, player, hero, result) tuples are counted.
     """
     tokens = F.concat(F.array("starting_hero"), F.coalesce(pieces("switches", ","), _empty()))
-    appearances = (df.select("match_id", "map_number", "player", "result",
+    appearances = (_by_player_map(df).select("match_id", "map_number", "player", "result",
                              F.explode(tokens).alias("hero"))
                    .where(F.col("hero").isNotNull() & ~F.trim("hero").isin("", "None"))
                    .distinct())
