@@ -292,8 +292,8 @@ def hero_win_rate_stripped(normalized: DataFrame, more_than: int = 10,
     all tuples, while ``total_matches`` counts only tuples with a result.
     """
     heroes = stripped_hero_pieces(null_start)
-    tuples = (normalized.select("match_id", "map_number", "player", "result",
-                                F.explode(heroes).alias("all_heroes"))
+    tuples = (_by_player_map(normalized).select("match_id", "map_number", "player", "result",
+                                                F.explode(heroes).alias("all_heroes"))
               .distinct())
     return (tuples.groupBy("all_heroes")
             .agg(win_share().alias("win_rate"), F.count("result").alias("total_matches"))

@@ -42,6 +42,11 @@ def test_appearances_are_told_apart_within_their_map(spark):
     assert "Arguments: hashpartitioning(match_id#, map_number#, player#, ), REPARTITION_BY_NUM, [plan_id=]" in moves
 
 
+def test_stripped_appearances_are_told_apart_within_their_map(spark):
+    moves = exchanges(heroes.hero_win_rate_stripped(matches(spark, {})))
+    assert "Arguments: hashpartitioning(match_id#, map_number#, player#, ), REPARTITION_BY_NUM, [plan_id=]" in moves
+
+
 def test_rare_orders_are_not_kept(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(drafts, "run_dir", lambda *_: str(tmp_path / "paths"))
     rows = [{"switches": "B, C"}] * 9 + [{"starting_hero": "C", "switches": "B, A"}]
