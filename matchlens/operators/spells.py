@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators._sql import NORMALIZED_BOTH_SEASONS_SQL
 from matchlens.operators.histories import MATCH_SIDES_SQL, match_sides
+from matchlens.session import shuffle_partitions
 
 ENDS = ["first.match_id as first_match_id", "first.played_at as started_at", "last.match_id as last_match_id",
         "last.played_at as ended_at"]
@@ -25,8 +26,10 @@ def _stretches(games: DataFrame, who: str, state: str) -> DataFrame:
     """
     single = games.select(who, state, F.struct("played_at", "match_id").alias("first"),
                           F.struct("played_at", "match_id").alias("last"), F.lit(1).cast("long").alias("matches"))
-    by_month = _join_neighbours(single.withColumn("month", F.date_trunc("month", "first.played_at")), [who, "month"], state)
-    return _join_neighbours(by_month.drop("month"), [who], state)
+    parts = shuffle_partitions(games.sparkSession)
+    months = single.withColumn("month", F.date_trunc("month", "first.played_at")).repartition(parts, who, "month")
+    by_month = _join_neighbours(months, [who, "month"], state)
+    return _join_neighbours(by_month.drop("month").repartition(parts, who), [who], state)
 
 
 def _join_neighbours(parts: DataFrame, keys: list[str], state: str) -> DataFrame:
@@ -64,7 +67,8 @@ def player_matches(normalized: DataFrame, schedule: DataFrame) -> DataFrame:
 
     The team is the one on most of the player's rows in the match; ties go to the smallest name.
     """
-    return (normalized.where("player is not null and team is not null").groupBy("player", "match_id")
+    named = normalized.where("player is not null and team is not null and match_id is not null").select("player", "match_id", "team")
+    return (named.repartition(shuffle_partitions(normalized.sparkSession), "match_id").groupBy("player", "match_id")
             .agg(F.mode("team", deterministic=True).alias("team"))
             .join(schedule.select("match_id", "played_at"), "match_id")
             .select("player", "match_id", "team", "played_at"))

@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 from matchlens.functions.markers import normalize_missing
-from matchlens.operators import drafts, heroes, histories, quality
+from matchlens.operators import drafts, heroes, histories, quality, spells
 from tests.builders import catalog, matches
 from tests.test_plans import plan_text
 
@@ -62,3 +62,10 @@ def test_frequent_sets_equal_brute_force(spark):
     got = {tuple(r["items"]): r["freq"] for r in drafts.frequent_sets(table, 20).collect()}
     assert got == {items: n for items, n in want.items() if n >= 20} and max(map(len, got)) > 2
     assert drafts.frequent_sets(table, 1000).count() == 0
+
+
+def test_spells_are_found_in_evenly_dealt_parts(spark):
+    schedule = spark.createDataFrame([], "match_id string, played_at timestamp")
+    moves = exchanges(spells.player_team_spells(normalize_missing(matches(spark, {})), schedule))
+    dealt = [move.split(", )")[0] for move in moves if "REPARTITION_BY_NUM" in move]
+    assert dealt == [f"Arguments: hashpartitioning({keys}" for keys in ("match_id#", "player#, month#", "player#")]
