@@ -15,6 +15,9 @@ from matchlens.functions.expressions import is_win, map_key_present, pieces, py_
 from matchlens.operators._sql import NORMALIZED_MATCHES_SQL, WIN_SHARE_SQL, py_strip_sql
 from matchlens.session import shuffle_partitions
 
+# An input split of 128 MB has some ten million rows, whose appearances fill about 6 GB.
+PARTS_PER_SPLIT = 16
+
 
 def _empty() -> F.Column:
     return F.array().cast("array<string>")
@@ -245,10 +248,13 @@ def _by_player_map(df: DataFrame) -> DataFrame:
     """What heroes' appearances need of the rows, with a player's rows on a map in one partition.
 
     Nearly all appearances are distinct, so combining them before the shuffle would only hold
-    those of a whole input split in memory.
+    those of a whole input split in memory. A task holds all appearances of its partition, so
+    there are at least ``PARTS_PER_SPLIT`` partitions for each input split: a task's memory then
+    does not grow with the table.
     """
     key = ["match_id", "map_number", "player"]
-    return df.select(*key, "result", "starting_hero", "switches").repartition(shuffle_partitions(df.sparkSession), *key)
+    rows = df.select(*key, "result", "starting_hero", "switches")
+    return rows.repartition(max(shuffle_partitions(df.sparkSession), PARTS_PER_SPLIT * rows.rdd.getNumPartitions()), *key)
 
 
 def hero_win_rate(df: DataFrame, more_than: int = 10, ordered: bool = False) -> DataFrame:

@@ -47,6 +47,12 @@ def test_stripped_appearances_are_told_apart_within_their_map(spark):
     assert "Arguments: hashpartitioning(match_id#, map_number#, player#, ), REPARTITION_BY_NUM, [plan_id=]" in moves
 
 
+def test_appearances_are_dealt_over_more_tasks_as_the_input_grows(spark):
+    for splits in (2, 6):
+        rows = matches(spark, *[{}] * splits).repartition(splits)
+        assert heroes._by_player_map(rows).rdd.getNumPartitions() == splits * heroes.PARTS_PER_SPLIT
+
+
 def test_rare_orders_are_not_kept(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(drafts, "run_dir", lambda *_: str(tmp_path / "paths"))
     rows = [{"switches": "B, C"}] * 9 + [{"starting_hero": "C", "switches": "B, A"}]
