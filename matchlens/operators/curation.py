@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
+from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import PY_WHITESPACE, col, pieces, py_strip
-
 LABELS = {
     "result": ["Win", "Loss", "Draw"],
     "role": ["Tank", "DPS", "Support"],
@@ -17,26 +18,25 @@ LABELS = {
 }
 
 
-def _unaccented() -> tuple[str, str]:
-    """Arguments for ``translate``: accented letters and their base letters, then all that is deleted."""
-    accented, plain, deleted = [], [], [*PY_WHITESPACE]
-    for c in map(chr, range(0x80, sys.maxunicode + 1)):
-        if unicodedata.category(c).startswith("M"):
-            deleted.append(c)
-        elif unicodedata.decomposition(c) and not unicodedata.decomposition(c).startswith("<"):
-            base = [b for b in unicodedata.normalize("NFD", c) if not unicodedata.category(b).startswith("M")]
-            if len(base) == 1:
-                accented.append(c)
-                plain.append(base[0])
-    return "".join(accented + deleted), "".join(plain)
+@lru_cache(maxsize=1 << 16)
+def likeness(text: str) -> str:
+    """The text without letter case, white space and accents; texts are alike if theirs are equal."""
+    kept = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+    return "".join(kept.lower().split())
 
 
-ACCENTED, PLAIN = _unaccented()
+def each_once(cells: pa.Array, correct: Callable[[str], str | None]) -> pa.Array:
+    """The cells after ``correct``, which sees each distinct text once; NULL stays NULL."""
+    coded = cells.dictionary_encode()
+    return pa.array([correct(text) for text in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
 
-def likeness(text: str | Column) -> Column:
-    """The text without letter case, white space and accents; texts are alike if theirs are equal."""
-    return F.lower(F.translate(col(text), ACCENTED, PLAIN))
+def _corrected(cell: str, correct: Callable[[str], str | None]) -> Column:
+    @F.arrow_udf("string")
+    def corrected(cells: pa.Array) -> pa.Array:
+        return each_once(cells, correct)
+
+    return corrected(cell)
 
 
 def curate_matches(normalized: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,34 +48,31 @@ def curate_matches(normalized: DataFrame, catalog: DataFrame) -> DataFrame:
     Empty entries and 'None' are dropped, and a cell without entries is NULL. Labels that
     are like no known one stay as they are.
 
-    The catalog is small; it reaches every row as one value of a subquery, so no row is shuffled.
+    The catalog is small; every task gets all its names, so no row is shuffled.
     """
-    heroes = catalog.where("hero is not null").select("hero").distinct()
-    alike = heroes.groupBy(likeness("hero").alias("key")).agg(F.min("hero").alias("hero"), F.count("*").alias("n"))
-    official = F.map_from_entries(F.collect_list(F.when(F.col("n") == 1, F.struct("key", "hero"))))
-    rows = normalized.select("*", heroes.agg(F.collect_list("hero")).scalar().alias("_names"),
-                             alike.agg(official).scalar().alias("_official"))
-
-    def hero(name: Column) -> Column:
-        return (F.when(F.array_contains("_names", name), name)
-                .otherwise(F.coalesce(F.try_element_at(F.col("_official"), likeness(name)), py_strip(name))))
+    names = {row["hero"] for row in catalog.where("hero is not null").select("hero").distinct().collect()}
+    alike = defaultdict(list)
+    for name in names:
+        alike[likeness(name)].append(name)
+    official = {key: found[0] for key, found in alike.items() if len(found) == 1}
 
-    def named(name: Column) -> Column:
-        return ~py_strip(name).isin("", "None")
+    def hero(name: str) -> str | None:
+        stripped = name.strip()
+        if stripped in ("", "None"):
+            return None
+        return name if name in names else official.get(likeness(name), stripped)
 
-    def heroes_of(cell: str) -> Column:
-        return F.nullif(F.array_join(F.transform(F.filter(pieces(cell, ","), named), hero), ", "), F.lit(""))
+    def heroes(cell: str) -> str | None:
+        return ", ".join(found for found in map(hero, cell.split(",")) if found is not None) or None
 
-    def label(name: str) -> Column:
-        spelt = F.lit(None).cast("string")
-        for known in LABELS[name]:
-            spelt = F.when(likeness(name) == likeness(F.lit(known)), F.lit(known)).otherwise(spelt)
-        return F.when(F.col(name).isin(LABELS[name]), F.col(name)).otherwise(F.coalesce(spelt, F.col(name)))
+    def label(known: list[str]) -> Callable[[str], str]:
+        spelt = {likeness(text): text for text in known}
+        return lambda text: spelt.get(likeness(text), text)
 
     curated = {
-        "starting_hero": F.when(named(F.col("starting_hero")), hero(F.col("starting_hero"))),
-        "switches": heroes_of("switches"),
-        "hero_bans": heroes_of("hero_bans"),
-        **{name: label(name) for name in LABELS},
+        "starting_hero": _corrected("starting_hero", hero),
+        "switches": _corrected("switches", heroes),
+        "hero_bans": _corrected("hero_bans", heroes),
+        **{name: _corrected(name, label(known)) for name, known in LABELS.items()},
     }
-    return rows.select(*[curated.get(c, F.col(c)).alias(c) for c in normalized.columns])
+    return normalized.select(*[curated.get(c, F.col(c)).alias(c) for c in normalized.columns])

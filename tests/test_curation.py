@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import unicodedata
 
+import pyarrow as pa
 import pytest
 
 from matchlens.functions.markers import normalize_missing
-from matchlens.operators.curation import LABELS, curate_matches
+from matchlens.operators.curation import LABELS, curate_matches, each_once
 from matchlens.plans import jobs
 from matchlens.sources import tables
 from tests.builders import catalog, matches
@@ -63,3 +64,10 @@ def test_spellings(spark):
         "Lúcia", "Unit: 76, echo, Echo", None, "Win", "DPS", "Playoffs"]
     assert [got["2"][c] for c in ("starting_hero", "switches", "result", "role")] == ["Lúcia", "Nobody", "Lost", None]
     assert got["3"]["starting_hero"] is None
+
+
+def test_repeated_texts_are_corrected_once():
+    seen = []
+    got = each_once(pa.array(["b", None, "a", "b", "a"]), lambda text: seen.append(text) or (text.upper() if text == "b" else None))
+    assert got.to_pylist() == ["B", None, None, "B", None]
+    assert seen == ["b", "a"]
