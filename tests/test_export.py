@@ -8,6 +8,7 @@ import tempfile
 from urllib.parse import unquote
 
 from matchlens.operators import teams
+from matchlens.plans import jobs
 from matchlens.schema import MATCH_COLUMN_NAMES
 from matchlens.sources.files import export_result, read_matches_csv
 from tests.builders import matches
@@ -90,3 +91,31 @@ def test_folder_without_complete_files(spark):
         fh.write("a,b\n1,2\n")
     loaded = read_matches_csv(spark, folder)
     assert (loaded.matches.count(), loaded.refused.count(), loaded.incomplete.count()) == (0, 1, 0)
+
+
+def test_jobs_of_a_csv_load_do_not_grow_with_its_files(spark, capsys):
+    cells = {n: "" for n in MATCH_COLUMN_NAMES} | {"match_id": "M1", "damage": "7"}
+    line = ",".join(cells[n] for n in MATCH_COLUMN_NAMES)
+
+    def jobs_of_load(files: int) -> int:
+        folder = tempfile.mkdtemp(prefix="csv-")
+        for i in range(files):
+            with open(os.path.join(folder, f"{i}.csv"), "w") as out:
+                out.write("\n".join([",".join(MATCH_COLUMN_NAMES), line, "M2,cut short" if i == 0 else line]) + "\n")
+        group = f"load {files} files"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert jobs.load_match_csv(spark, folder).count() == 2 * files - 1
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    # Partitions too small for two files, so that each file is read by its own task.
+    packed = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        few, many = jobs_of_load(2), jobs_of_load(24)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", packed)
+    assert many <= few
+    assert capsys.readouterr().out.count("M2,cut short") == 2
