@@ -55,12 +55,11 @@ def read_matches_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     Files with the same header are read together, with the schema it gives.
     """
     file = F.col("_metadata.file_path").alias("file")
-    headers = (spark.read.text(path).where("_metadata.file_block_start = 0").select(file, "value")
-               .groupBy("file").agg(F.first("value").alias("header")))
+    headers = first_lines(spark, path)
     matches = spark.createDataFrame([], ", ".join(f"{name} string" for name in MATCH_COLUMN_NAMES))
     incomplete = spark.createDataFrame([], "file string, row string")
     refused = []
-    for header, files in headers.groupBy("header").agg(F.collect_list("file")).collect():
+    for header, files in headers.groupBy("line").agg(F.collect_list("file")).collect():
         names = next(csv.reader([header]), [])
         if not set(MATCH_COLUMN_NAMES) <= set(names):
             refused += [(name,) for name in files]
@@ -79,6 +78,18 @@ def read_matches_csv(spark: SparkSession, path: str, multi_line: bool = False) -
     return LoadedMatches(conform_matches(matches), spark.createDataFrame(refused, "file string"), incomplete)
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of each text file: one row per ``file`` with its ``line``.
+
+    Lines are numbered in reading order and only the numbers are aggregated. Spark would sort the lines
+    themselves to aggregate them, and lose their order once the sort no longer fits in memory.
+    """
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("number")))
+    first = lines.groupBy("file").agg(F.min("number").alias("number"))
+    return lines.join(F.broadcast(first), ["file", "number"]).select("file", "line")
+
+
 def conform_matches(raw: DataFrame) -> DataFrame:
     """Select the 24 match columns by name and cast each to its type."""
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MATCH_SCHEMA.fields])

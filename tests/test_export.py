@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from matchlens.operators import teams
 from matchlens.plans import jobs
 from matchlens.schema import MATCH_COLUMN_NAMES
-from matchlens.sources.files import export_result, read_matches_csv
+from matchlens.sources.files import export_result, first_lines, read_matches_csv
 from tests.builders import matches
 
 
@@ -119,3 +119,13 @@ def test_jobs_of_a_csv_load_do_not_grow_with_its_files(spark, capsys):
         spark.conf.set("spark.sql.files.maxPartitionBytes", packed)
     assert many <= few
     assert capsys.readouterr().out.count("M2,cut short") == 2
+
+
+def test_first_lines_are_found_without_sorting_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for i in range(20):
+        with open(os.path.join(folder, f"{i}.csv"), "w") as out:
+            out.write(f"z{i}\n" + "a\n" * (i * 50))
+    found = first_lines(spark, folder)
+    assert sorted((r["file"].rpartition("/")[2], r["line"]) for r in found.collect()) == sorted((f"{i}.csv", f"z{i}") for i in range(20))
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
